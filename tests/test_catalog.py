@@ -108,6 +108,6 @@ def test_serial_chain(spark):
         "b": (False, "Product lamp already exists.", 0),
         "c": (True, None, 1),
         "d": (False, "Product LAMP already exists.", 0),
-        "e": (False, "Product Desk already exists.", 0),
+        "e": (False, "Incorrect price on line 0.", 0),
         "f": (True, None, 1),
     }
