@@ -85,11 +85,12 @@ def rank_within(
     number, found by an aggregation, is subtracted.
     """
     numbered = with_ordinal(df, [*group, *order], "_rank_global")
-    firsts = numbered.groupBy(*group).agg(F.min("_rank_global").alias("_rank_first"))
-    return (
-        numbered.join(firsts, on=[numbered[g].eqNullSafe(firsts[g]) for g in group])
-        .select(
-            *[numbered[c] for c in df.columns],
-            (F.col("_rank_global") - F.col("_rank_first") + 1).cast("bigint").alias(name),
-        )
+    keys = [f"_rank_key{i}" for i in range(len(group))]
+    firsts = numbered.groupBy(*[F.col(g).alias(k) for g, k in zip(group, keys)]).agg(
+        F.min("_rank_global").alias("_rank_first")
+    )
+    cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)]
+    return numbered.join(firsts, on=cond).select(
+        *df.columns,
+        (F.col("_rank_global") - F.col("_rank_first") + 1).cast("bigint").alias(name),
     )
