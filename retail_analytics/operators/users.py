@@ -24,6 +24,20 @@ UNKNOWN_USER = "Unknown user."
 MIN_PASSWORD_LENGTH = 8
 
 
+def registration_static_error():
+    """The first failing rule that needs no other row: missing field, email
+    format, password length."""
+    error = None
+    for field in FIELDS:
+        col = F.col(field)
+        missing = col.isNull() | (col == "")
+        error = (error if error is not None else F).when(missing, F.lit(f"Field {field} is missing."))
+    return (
+        error.when(~is_email(F.col("email")), F.lit(INVALID_EMAIL))
+        .when(F.length("password") < MIN_PASSWORD_LENGTH, F.lit(INVALID_PASSWORD))
+    )
+
+
 def registration_verdicts(registrations: DataFrame, users: DataFrame) -> DataFrame:
     """``request_id, email, error`` plus the accepted rows' fields.
 
@@ -31,15 +45,7 @@ def registration_verdicts(registrations: DataFrame, users: DataFrame) -> DataFra
     not missing), a malformed email, a password under 8 characters, an email
     already stored or passed by a lower request of the batch.
     """
-    static = None
-    for field in FIELDS:
-        col = F.col(field)
-        cond = col.isNull() | (col == "")
-        static = (static if static is not None else F).when(cond, F.lit(f"Field {field} is missing."))
-    static = (
-        static.when(~is_email(F.col("email")), F.lit(INVALID_EMAIL))
-        .when(F.length("password") < MIN_PASSWORD_LENGTH, F.lit(INVALID_PASSWORD))
-    )
+    static = registration_static_error()
     checked = registrations.select(
         "request_id", "forename", "surname", "email", "role",
         static.alias("static_error"), fold(F.col("email")).alias("folded"),
