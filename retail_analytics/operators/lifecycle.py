@@ -96,38 +96,33 @@ class Replay:
 
 def replay_order_events(events: DataFrame, store: Store) -> Replay:
     """Replay ``events`` (any mix of actions) against ``store``."""
-    evs = distinct_events(events).select(
-        "event_id", "ts", "action", "raw_order_id", "actor_email", "address", "payer_balance",
-    )
+    columns = ["event_id", "ts", "action", "raw_order_id", "actor_email", "address", "payer_balance"]
     oid = parse_whole_number(F.col("raw_order_id"))
-    keyed = evs.withColumn("oid", oid)
     good_key = (
         F.col("oid").isNotNull() & (F.col("oid") >= 0)
         & ~((F.col("action") == PICKUP) & (F.col("oid") == 0))
     )
-    bad = keyed.filter(~good_key).select(
-        "event_id",
-        F.lit(None).cast("bigint").alias("order_id"),
-        "action",
-        F.when(F.col("raw_order_id").isNull(), F.lit(MISSING_ID)).otherwise(F.lit(INVALID_ID)).alias("error"),
-        F.lit(None).cast("string").alias("status"),
-        F.lit(None).cast("string").alias("state"),
-        F.lit(None).cast("string").alias("courier"),
-    )
     book = order_book(store)
-    enriched = keyed.filter(good_key).join(
-        book.withColumn("known", F.lit(True)), "oid", "left"
-    ).withColumn("pos", F.struct("ts", "event_id"))
-    known = F.col("known").isNotNull()
     eligible = _eligibility(F.col("action"))
     status0, state0 = F.col("status0"), F.col("state0")
 
+    def candidates(action: str) -> DataFrame:
+        # Copies of an event share its position, so the searches for the
+        # first accepted pay, pickup and delivery need no de-duplication;
+        # only eligible events of one action reach the join with the book.
+        evs = events.select(*columns).filter(F.col("action") == action).withColumn("oid", oid)
+        return (
+            evs.filter(good_key).join(book, "oid")
+            .filter(eligible[action])
+            .withColumn("pos", F.struct("ts", "event_id"))
+        )
+
     paid = (
-        enriched.filter(known & eligible[PAY] & (state0 == "CREATED"))
+        candidates(PAY).filter(state0 == "CREATED")
         .groupBy("oid").agg(F.min("pos").alias("paid_at"))
     )
     picked = (
-        enriched.filter(known & eligible[PICKUP] & (status0 == "CREATED") & state0.isin("CREATED", "PAID"))
+        candidates(PICKUP).filter((status0 == "CREATED") & state0.isin("CREATED", "PAID"))
         .join(paid, "oid", "left")
         .filter((state0 == "PAID") | (F.col("paid_at").isNotNull() & (F.col("pos") > F.col("paid_at"))))
         .groupBy("oid")
@@ -136,7 +131,7 @@ def replay_order_events(events: DataFrame, store: Store) -> Replay:
     )
     direct_delivery = (status0 == "PENDING") & ~F.coalesce(state0.isin("CREATED", "PAID"), F.lit(True))
     delivered = (
-        enriched.filter(known & eligible[DELIVER] & ((status0 == "CREATED") | direct_delivery))
+        candidates(DELIVER).filter((status0 == "CREATED") | direct_delivery)
         .join(picked.select("oid", "picked_at"), "oid", "left")
         .filter(direct_delivery | ((status0 == "CREATED") & F.col("picked_at").isNotNull()
                                    & (F.col("pos") > F.col("picked_at"))))
@@ -154,7 +149,23 @@ def replay_order_events(events: DataFrame, store: Store) -> Replay:
              F.min("picked_by").alias("picked_by"), F.min("delivered_at").alias("delivered_at"))
     )
 
-    judged = enriched.join(marks, "oid", "left")
+    keyed = distinct_events(events).select(*columns).withColumn("oid", oid)
+    bad = keyed.filter(~good_key).select(
+        "event_id",
+        F.lit(None).cast("bigint").alias("order_id"),
+        "action",
+        F.when(F.col("raw_order_id").isNull(), F.lit(MISSING_ID)).otherwise(F.lit(INVALID_ID)).alias("error"),
+        F.lit(None).cast("string").alias("status"),
+        F.lit(None).cast("string").alias("state"),
+        F.lit(None).cast("string").alias("courier"),
+    )
+    judged = (
+        keyed.filter(good_key)
+        .join(book.withColumn("known", F.lit(True)), "oid", "left")
+        .withColumn("pos", F.struct("ts", "event_id"))
+        .join(marks, "oid", "left")
+    )
+    known = F.col("known").isNotNull()
     pos = F.col("pos")
 
     def values_at(inclusive: bool) -> tuple[Column, Column, Column]:
