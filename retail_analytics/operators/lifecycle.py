@@ -328,3 +328,185 @@ def late_order_events(events: DataFrame, lateness_seconds: int = 3600) -> DataFr
             F.coalesce(F.col("seen_max_ts") > F.col("ts"), F.lit(False)).alias("overtaken"),
         )
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).  Unlike the aggregations above, it walks each
+# order's events one at a time with a recursive query, so it checks the
+# position-based replay against the plain sequential reading of the rules.
+
+
+def _cmp_sql(a: str) -> str:
+    return f"(CASE WHEN lower({a}) LIKE '0x%' THEN lower({a}) ELSE '0x' || lower({a}) END)"
+
+
+_PAY_ERROR_SQL = f"""CASE
+  WHEN e.address IS NULL THEN 'Invalid credentials.'
+  WHEN coalesce(coalesce(e.payer_balance, 0) < e.cost, FALSE) THEN 'Insufficient funds.'
+  WHEN NOT coalesce(s.state = 'CREATED', FALSE) THEN 'Transfer already complete.'
+  WHEN NOT coalesce({_cmp_sql('e.address')} = {_cmp_sql('e.buyer')}, FALSE) THEN 'Invalid customer account.'
+END"""
+
+_PICKUP_ERROR_SQL = """CASE
+  WHEN NOT coalesce(s.status = 'CREATED', FALSE) THEN 'Invalid order id.'
+  WHEN e.address IS NULL OR e.address = '' THEN 'Missing address.'
+  WHEN NOT regexp_full_match(e.address, '^(0[xX])?[0-9a-fA-F]{40}$') THEN 'Invalid address.'
+  WHEN NOT coalesce(s.state = 'PAID', FALSE) THEN 'Transfer not complete.'
+END"""
+
+_DELIVER_ERROR_SQL = f"""CASE
+  WHEN NOT coalesce(e.actor_email = e.customer_email, FALSE)
+       OR NOT coalesce(s.status = 'PENDING', FALSE) THEN 'Invalid order id.'
+  WHEN e.address IS NULL THEN 'Invalid credentials.'
+  WHEN NOT coalesce({_cmp_sql('e.address')} = {_cmp_sql('e.buyer')}, FALSE) THEN 'Invalid customer account.'
+  WHEN coalesce(s.state = 'CREATED', FALSE) THEN 'Transfer not complete.'
+  WHEN coalesce(s.state = 'PAID', FALSE) THEN 'Delivery not complete.'
+END"""
+
+_ERROR_SQL = f"""(CASE e.action WHEN 'pay' THEN ({_PAY_ERROR_SQL})
+  WHEN 'pickup' THEN ({_PICKUP_ERROR_SQL}) WHEN 'deliver' THEN ({_DELIVER_ERROR_SQL}) END)"""
+
+
+def replay_cte_sql(action: str | None = None) -> str:
+    """CTEs ``outcomes`` (one row per distinct event) and ``final_book``
+    (one row per stored order after the replay), for DuckDB."""
+    only = f"AND action = '{action}'" if action else ""
+    return f"""
+evs AS (
+  SELECT event_id, any_value(ts) AS ts, any_value(action) AS action, any_value(raw_order_id) AS raw_order_id,
+         any_value(actor_email) AS actor_email, any_value(address) AS address,
+         any_value(payer_balance) AS payer_balance
+  FROM order_events WHERE TRUE {only} GROUP BY event_id
+), parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(raw_order_id, '^ *[+-]?[0-9]+ *$')
+                 THEN try_cast(trim(raw_order_id) AS BIGINT) END AS oid
+  FROM evs
+), book AS (
+  SELECT o.id AS oid, o.status AS status0, o.customer_email, e.state AS state0, e.courier AS courier0,
+         e.cost, e.buyer
+  FROM store_orders o LEFT JOIN escrows e ON e.order_id = o.id
+), checked AS (
+  SELECT p.*, b.oid IS NOT NULL AS known,
+         CASE WHEN p.raw_order_id IS NULL THEN 'Missing order id.'
+              WHEN p.oid IS NULL OR p.oid < 0 OR (p.action = 'pickup' AND p.oid = 0) OR b.oid IS NULL
+                THEN 'Invalid order id.' END AS id_error
+  FROM parsed p LEFT JOIN book b ON b.oid = p.oid AND p.oid >= 0 AND NOT (p.action = 'pickup' AND p.oid = 0)
+), ev AS (
+  SELECT c.event_id, c.ts, c.action, c.actor_email, c.address, c.payer_balance, c.oid,
+         b.customer_email, b.cost, b.buyer,
+         row_number() OVER (PARTITION BY c.oid ORDER BY c.ts, c.event_id) AS rn
+  FROM checked c JOIN book b ON b.oid = c.oid WHERE c.id_error IS NULL
+), steps AS (
+  WITH RECURSIVE walk(oid, rn, event_id, action, error, status, state, courier) AS (
+    SELECT b.oid, 0, CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR),
+           b.status0, b.state0, b.courier0
+    FROM book b WHERE b.oid IN (SELECT oid FROM ev)
+    UNION ALL
+    SELECT s.oid, e.rn, e.event_id, e.action, {_ERROR_SQL},
+           CASE WHEN {_ERROR_SQL} IS NULL AND e.action = 'pickup' THEN 'PENDING'
+                WHEN {_ERROR_SQL} IS NULL AND e.action = 'deliver' THEN 'COMPLETE'
+                ELSE s.status END,
+           CASE WHEN {_ERROR_SQL} IS NULL AND e.action = 'pay' THEN 'PAID'
+                WHEN {_ERROR_SQL} IS NULL AND e.action = 'pickup' THEN 'PICKED_UP'
+                WHEN {_ERROR_SQL} IS NULL AND e.action = 'deliver' THEN 'COMPLETE'
+                ELSE s.state END,
+           CASE WHEN {_ERROR_SQL} IS NULL AND e.action = 'pickup' THEN '0x' || lower(right(e.address, 40))
+                ELSE s.courier END
+    FROM walk s JOIN ev e ON e.oid = s.oid AND e.rn = s.rn + 1
+  )
+  SELECT * FROM walk
+), outcomes AS (
+  SELECT event_id, oid AS order_id, action, error, status, state, courier FROM steps WHERE rn > 0
+  UNION ALL
+  SELECT event_id, NULL, action, id_error, NULL, NULL, NULL FROM checked WHERE id_error IS NOT NULL
+), last_step AS (
+  SELECT oid, arg_max(status, rn) AS status, arg_max(state, rn) AS state, arg_max(courier, rn) AS courier,
+         max(CASE WHEN action = 'deliver' AND error IS NULL THEN 1 ELSE 0 END) = 1 AS delivered_now
+  FROM steps GROUP BY oid
+), final_book AS (
+  SELECT b.oid, coalesce(l.status, b.status0) AS status,
+         CASE WHEN l.oid IS NULL THEN b.state0 ELSE l.state END AS state,
+         CASE WHEN l.oid IS NULL THEN b.courier0 ELSE l.courier END AS courier,
+         coalesce(l.delivered_now, FALSE) AS delivered_now
+  FROM book b LEFT JOIN last_step l USING (oid)
+)
+"""
+
+
+ORDER_EVENT_REPLAY_SQL = f"WITH {replay_cte_sql()} SELECT * FROM outcomes"
+PAYMENT_OUTCOMES_SQL = f"WITH {replay_cte_sql('pay')} SELECT event_id, order_id, error, state FROM outcomes"
+PICKUP_OUTCOMES_SQL = (
+    f"WITH {replay_cte_sql('pickup')} SELECT event_id, order_id, error, status, state, courier FROM outcomes"
+)
+DELIVERY_OUTCOMES_SQL = (
+    f"WITH {replay_cte_sql('deliver')} SELECT event_id, order_id, error, status, state FROM outcomes"
+)
+
+REPLAYED_STORE_ORDERS_SQL = f"""
+WITH {replay_cte_sql()}
+SELECT o.id, o.customer_email, o.price, o.timestamp, f.status
+FROM store_orders o JOIN final_book f ON f.oid = o.id
+"""
+
+REPLAYED_ESCROWS_SQL = f"""
+WITH {replay_cte_sql()}
+SELECT e.order_id, e.owner, e.buyer, f.courier, e.cost, f.state
+FROM escrows e JOIN final_book f ON f.oid = e.order_id
+"""
+
+REPLAY_SETTLEMENTS_SQL = f"""
+WITH {replay_cte_sql()}, done AS (
+  SELECT e.order_id, e.owner, {_cmp_sql('f.courier')} AS courier, e.cost
+  FROM escrows e JOIN final_book f ON f.oid = e.order_id WHERE f.delivered_now
+)
+SELECT order_id, 'courier' AS party, courier AS address, CAST(floor(cost / 5) AS BIGINT) AS amount FROM done
+UNION ALL
+SELECT order_id, 'owner', owner, CAST(cost - floor(cost / 5) AS BIGINT) FROM done
+"""
+
+COURIER_EARNINGS_SQL = f"""
+WITH {replay_cte_sql()}
+SELECT {_cmp_sql('f.courier')} AS courier, CAST(count(*) AS BIGINT) AS n_orders,
+       CAST(sum(floor(e.cost / 5)) AS BIGINT) AS amount
+FROM escrows e JOIN final_book f ON f.oid = e.order_id
+WHERE f.delivered_now AND f.courier IS NOT NULL
+GROUP BY 1
+"""
+
+DELIVERY_QUEUE_AFTER_REPLAY_SQL = f"""
+WITH {replay_cte_sql()}
+SELECT o.id, o.customer_email AS email, coalesce(f.state = 'PAID', FALSE) AS paid
+FROM store_orders o JOIN final_book f ON f.oid = o.id WHERE f.status = 'CREATED'
+"""
+
+ORDER_SETTLEMENTS_SQL = """
+SELECT order_id, 'courier' AS party, courier AS address, CAST(floor(cost / 5) AS BIGINT) AS amount
+FROM escrows WHERE state = 'COMPLETE'
+UNION ALL
+SELECT order_id, 'owner', owner, CAST(cost - floor(cost / 5) AS BIGINT) FROM escrows WHERE state = 'COMPLETE'
+"""
+
+LATE_ORDER_EVENTS_SQL = """
+WITH evs AS (
+  SELECT event_id, any_value(ts) AS ts, any_value(received_at) AS received_at,
+         any_value(action) AS action, any_value(raw_order_id) AS raw_order_id
+  FROM order_events GROUP BY event_id
+)
+SELECT e.event_id, e.raw_order_id, e.action,
+       CAST(floor((epoch_us(e.received_at) - epoch_us(e.ts)) / 1000000) AS BIGINT) AS lag_seconds,
+       EXISTS (SELECT 1 FROM evs f WHERE f.raw_order_id = e.raw_order_id AND f.ts > e.ts
+               AND (f.received_at, f.event_id) < (e.received_at, e.event_id)) AS overtaken
+FROM evs e
+WHERE epoch_us(e.received_at) - epoch_us(e.ts) > CAST(3600000000 AS BIGINT)
+"""
+
+
+def after_replay_sql(report_sql: str) -> str:
+    """A report's SQL run over the replayed order statuses."""
+    return f"""
+WITH {replay_cte_sql()}, replayed AS (
+  SELECT o.id, o.customer_email, o.price, o.timestamp, f.status
+  FROM store_orders o JOIN final_book f ON f.oid = o.id
+)
+SELECT * FROM ({report_sql.replace('store_orders', 'replayed')})
+"""

@@ -95,3 +95,7 @@ def category_statistics_after_replay(spark: SparkSession, source: str) -> DataFr
 def late_order_events(spark: SparkSession, source: str) -> DataFrame:
     """Events that arrived more than an hour late, and whether overtaken."""
     return lifecycle.late_order_events(read_table(spark, source, "order_events"))
+
+
+PRODUCT_STATISTICS_AFTER_REPLAY_SQL = lifecycle.after_replay_sql(reports.PRODUCT_STATISTICS_SQL)
+CATEGORY_STATISTICS_AFTER_REPLAY_SQL = lifecycle.after_replay_sql(reports.CATEGORY_STATISTICS_SQL)
