@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from retail_analytics.functions.numbers import DECIMAL_PATTERN, parse_price
 from retail_analytics.functions.text import WHITE_SPACE_CLASS, fold, message, strip_space
 from retail_analytics.operators.ids import max_id, with_new_ids
+from retail_analytics.sources.snapshots import materialize
 
 FIELD_COUNT_ERROR = "Incorrect number of values on line {}."
 PRICE_ERROR = "Incorrect price on line {}."
@@ -188,7 +189,8 @@ def catalog_upload_serial(lines: DataFrame, products: DataFrame) -> DataFrame:
     two or more uploads: an undecided upload is rejected once an earlier
     accepted upload shares one of its names, and accepted once no earlier
     upload sharing a name is still undecided.  The smallest undecided upload
-    is always decided, so the rounds end; each round's state is checkpointed.
+    is always decided, so the rounds end; each round's state is written to the
+    checkpoint folder, which cuts the lineage of the loop.
     Names are never paired up per group, only reduced to the first upload
     holding them.
     """
@@ -200,7 +202,7 @@ def catalog_upload_serial(lines: DataFrame, products: DataFrame) -> DataFrame:
         names.groupBy("folded_name").agg(F.count(F.lit(1)).alias("k"))
         .filter(F.col("k") >= 2).select("folded_name")
     )
-    edges = names.join(contested, "folded_name", "left_semi").checkpoint(eager=True)
+    edges = materialize(names.join(contested, "folded_name", "left_semi"))
     in_contest = edges.select("upload_id").distinct().withColumn("contested", F.lit(True))
     status = (
         judged.groupBy("upload_id")
@@ -215,7 +217,7 @@ def catalog_upload_serial(lines: DataFrame, products: DataFrame) -> DataFrame:
         )
     )
     while True:
-        status = status.checkpoint(eager=True)
+        status = materialize(status)
         if status.filter(F.col("status") == "U").isEmpty():
             break
         tagged = edges.join(status.select("upload_id", "status"), "upload_id")

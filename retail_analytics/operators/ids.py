@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_analytics.session import checkpoint_dir
+from retail_analytics.sources.snapshots import materialize
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -25,13 +25,8 @@ def with_ordinal(df: DataFrame, order: list[Column | str], name: str = "ordinal"
 
     ``order`` must be unique per row, so the numbering is deterministic.
     """
-    checkpoint_dir(df.sparkSession)
     cols = df.columns
-    frozen = (
-        df.orderBy(*order)
-        .withColumn("_seq_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    frozen = materialize(df.orderBy(*order).withColumn("_seq_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_seq_mid"), 33)
     offsets = (
         frozen.groupBy(part.alias("_seq_part"))

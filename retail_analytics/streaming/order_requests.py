@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from retail_analytics.operators.ids import max_id
 from retail_analytics.operators.intake import Intake
 from retail_analytics.schemas import ORDER_REQUESTS
+from retail_analytics.sources.snapshots import materialize
 from retail_analytics.store import Store
 from retail_analytics.streaming.common import read_batches, read_stream, run_available, write_batch
 
@@ -63,7 +64,7 @@ def run_order_request_stream(
         counters = last_counters(spark, f"{out}/counters", batch_id, ["orders", "lines"]) or {
             "orders": max_id(store.store_orders), "lines": max_id(store.order_lines),
         }
-        frozen = batch.checkpoint(eager=True)
+        frozen = materialize(batch)
         intake = Intake(frozen, store, order_id_base=counters["orders"], line_id_base=counters["lines"])
         write_batch(intake.results(), f"{out}/results", batch_id)
         write_batch(intake.headers().drop("buyer"), f"{out}/orders", batch_id)

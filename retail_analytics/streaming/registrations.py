@@ -21,6 +21,7 @@ from retail_analytics.functions.text import fold
 from retail_analytics.operators import users as rules
 from retail_analytics.operators.ids import max_id, with_new_ids
 from retail_analytics.schemas import REGISTRATIONS
+from retail_analytics.sources.snapshots import materialize
 from retail_analytics.streaming.common import read_batches, read_stream, run_available, write_batch
 from retail_analytics.streaming.order_requests import last_counters
 
@@ -87,7 +88,7 @@ def run_registration_stream(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         counters = last_counters(spark, f"{out}/counters", batch_id, ["users"]) or {"users": max_id(users)}
-        frozen = batch.checkpoint(eager=True)
+        frozen = materialize(batch)
         added = with_new_ids(
             frozen.filter(F.col("error").isNull()).select("request_id", "forename", "surname", "email", "role"),
             ["request_id"], counters["users"],
