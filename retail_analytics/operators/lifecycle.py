@@ -510,3 +510,24 @@ WITH {replay_cte_sql()}, replayed AS (
 )
 SELECT * FROM ({report_sql.replace('store_orders', 'replayed')})
 """
+
+
+def courier_workload(store: Store, replay: Replay) -> DataFrame:
+    """Per courier after the replay: orders in transit (picked up, not yet
+    delivered) and orders delivered, over all escrows."""
+    escrows = replayed_escrows(store, replay).filter(F.col("courier").isNotNull())
+    return escrows.groupBy(comparable_address(F.col("courier")).alias("courier")).agg(
+        F.count_if(F.col("state") == "PICKED_UP").alias("in_transit"),
+        F.count_if(F.col("state") == "COMPLETE").alias("delivered"),
+    )
+
+
+COURIER_WORKLOAD_SQL = f"""
+WITH {replay_cte_sql()}
+SELECT {_cmp_sql('f.courier')} AS courier,
+       CAST(count(*) FILTER (WHERE f.state = 'PICKED_UP') AS BIGINT) AS in_transit,
+       CAST(count(*) FILTER (WHERE f.state = 'COMPLETE') AS BIGINT) AS delivered
+FROM escrows e JOIN final_book f ON f.oid = e.order_id
+WHERE f.courier IS NOT NULL
+GROUP BY 1
+"""

@@ -222,3 +222,23 @@ SELECT product_id, CAST(COUNT(*) AS DOUBLE) / (SELECT COUNT(*) FROM order_lines)
 FROM order_lines GROUP BY product_id
 HAVING CAST(COUNT(*) AS DOUBLE) / (SELECT COUNT(*) FROM order_lines) >= 0.01
 """
+
+
+def customer_spend(store: Store) -> DataFrame:
+    """Per customer email: orders placed, and the stored totals of delivered
+    (``COMPLETE``) and still open orders.  One aggregation over the order
+    table; the hot bulk buyer is combined map-side like everyone else."""
+    complete = F.col("status") == COMPLETE
+    return store.store_orders.groupBy("customer_email").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.coalesce(F.sum(F.when(complete, F.col("price"))), F.lit(0)).cast("decimal(18,2)").alias("delivered_total"),
+        F.coalesce(F.sum(F.when(~complete, F.col("price"))), F.lit(0)).cast("decimal(18,2)").alias("open_total"),
+    )
+
+
+CUSTOMER_SPEND_SQL = """
+SELECT customer_email, CAST(count(*) AS BIGINT) AS n_orders,
+       CAST(coalesce(sum(price) FILTER (WHERE status = 'COMPLETE'), 0) AS DECIMAL(18,2)) AS delivered_total,
+       CAST(coalesce(sum(price) FILTER (WHERE status <> 'COMPLETE'), 0) AS DECIMAL(18,2)) AS open_total
+FROM store_orders GROUP BY customer_email
+"""

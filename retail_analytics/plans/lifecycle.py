@@ -99,3 +99,9 @@ def late_order_events(spark: SparkSession, source: str) -> DataFrame:
 
 PRODUCT_STATISTICS_AFTER_REPLAY_SQL = lifecycle.after_replay_sql(reports.PRODUCT_STATISTICS_SQL)
 CATEGORY_STATISTICS_AFTER_REPLAY_SQL = lifecycle.after_replay_sql(reports.CATEGORY_STATISTICS_SQL)
+
+
+def courier_workload(spark: SparkSession, source: str) -> DataFrame:
+    """Orders in transit and delivered per courier after the event log."""
+    store, replay = _replay(spark, source)
+    return lifecycle.courier_workload(store, replay)

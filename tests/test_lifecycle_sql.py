@@ -17,6 +17,7 @@ CASES = [
     ("delivery_queue_after_replay", lifecycle.DELIVERY_QUEUE_AFTER_REPLAY_SQL),
     ("order_settlements", lifecycle.ORDER_SETTLEMENTS_SQL),
     ("late_order_events", lifecycle.LATE_ORDER_EVENTS_SQL),
+    ("courier_workload", lifecycle.COURIER_WORKLOAD_SQL),
     ("product_statistics_after_replay", q.PRODUCT_STATISTICS_AFTER_REPLAY_SQL),
     ("category_statistics_after_replay", q.CATEGORY_STATISTICS_AFTER_REPLAY_SQL),
 ]
