@@ -65,3 +65,25 @@ def read_store_table(
         )
     df = df.toDF(*[c.lower() for c in df.columns])
     return conform(df, table)
+
+
+def write_store_table(
+    df: DataFrame,
+    target: str,
+    table: str,
+    mode: str = "errorifexists",
+    *,
+    jdbc_properties: dict | None = None,
+) -> None:
+    """Persist rows of a stored table with its declared schema.
+
+    ``target`` is a folder (the table goes to ``<target>/<table>.parquet``)
+    or a ``jdbc:`` URL.  The default mode refuses to replace existing data:
+    new snapshots go to new folders, and new rows are added with
+    ``mode="append"``, which only adds files or inserts rows.
+    """
+    rows = conform(df, table)
+    if target.startswith("jdbc:"):
+        rows.write.mode(mode).jdbc(target, table, properties=dict(jdbc_properties or {}))
+    else:
+        rows.write.mode(mode).parquet(f"{target.rstrip('/')}/{table}.parquet")
