@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from retail_analytics.functions.identity import canonical_address, comparable_address, is_address
 from retail_analytics.functions.numbers import parse_whole_number
+from retail_analytics.sources.snapshots import materialize
 from retail_analytics.store import Store
 
 PAY, PICKUP, DELIVER = "pay", "pickup", "deliver"
@@ -106,23 +107,34 @@ def replay_order_events(events: DataFrame, store: Store) -> Replay:
     eligible = _eligibility(F.col("action"))
     status0, state0 = F.col("status0"), F.col("state0")
 
-    def candidates(action: str) -> DataFrame:
-        # Copies of an event share its position, so the searches for the
-        # first accepted pay, pickup and delivery need no de-duplication;
-        # only eligible events of one action reach the join with the book.
-        evs = events.select(*columns).filter(F.col("action") == action).withColumn("oid", oid)
-        return (
-            evs.filter(good_key).join(book, "oid")
-            .filter(eligible[action])
-            .withColumn("pos", F.struct("ts", "event_id"))
-        )
+    # Copies of an event share its position, so the searches for the first
+    # accepted pay, pickup and delivery need no de-duplication.  Only events
+    # that could be accepted apart from the order's state are kept; that
+    # small set is written once and read by the three searches below.
+    action = F.col("action")
+    could_pass = (
+        ((action == PAY) & eligible[PAY] & (state0 == "CREATED"))
+        | ((action == PICKUP) & eligible[PICKUP] & (status0 == "CREATED") & state0.isin("CREATED", "PAID"))
+        | ((action == DELIVER) & eligible[DELIVER] & status0.isin("CREATED", "PENDING"))
+    )
+    eligible_events = materialize(
+        events.select(*columns)
+        .withColumn("oid", oid)
+        .filter(good_key & action.isin(PAY, PICKUP, DELIVER))
+        .join(book.select("oid", "status0", "state0", "cost", "buyer", "customer_email"), "oid")
+        .filter(could_pass)
+        .select("oid", "action", "address", "status0", "state0", F.struct("ts", "event_id").alias("pos"))
+    )
+
+    def candidates(kind: str) -> DataFrame:
+        return eligible_events.filter(F.col("action") == kind)
 
     paid = (
-        candidates(PAY).filter(state0 == "CREATED")
+        candidates(PAY)
         .groupBy("oid").agg(F.min("pos").alias("paid_at"))
     )
     picked = (
-        candidates(PICKUP).filter((status0 == "CREATED") & state0.isin("CREATED", "PAID"))
+        candidates(PICKUP)
         .join(paid, "oid", "left")
         .filter((state0 == "PAID") | (F.col("paid_at").isNotNull() & (F.col("pos") > F.col("paid_at"))))
         .groupBy("oid")
