@@ -313,20 +313,16 @@ def late_order_events(events: DataFrame, lateness_seconds: int = 3600) -> DataFr
     """Events that arrived more than ``lateness_seconds`` after they happened.
 
     ``overtaken`` tells whether another event for the same order text, with a
-    later ``ts``, arrived before it.  The running maximum of ``ts`` in arrival
-    order per order text answers that without pairing events; events with no
-    order text are left out of that window so they do not form one hot group.
+    later ``ts``, arrived before it, i.e. whether the largest ``ts`` among the
+    order's earlier arrivals exceeds the event's own.  That prefix maximum is
+    computed without gathering an order's events in one task (see
+    ``earlier_max``).  Events with no order text are never overtaken.
     """
-    from pyspark.sql import Window
-
     evs = distinct_events(events).select("event_id", "raw_order_id", "action", "ts", "received_at")
-    arrival = (
-        Window.partitionBy("raw_order_id").orderBy("received_at", "event_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
     lag_micros = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("ts"))
-    keyed = evs.filter(F.col("raw_order_id").isNotNull()).withColumn(
-        "seen_max_ts", F.max("ts").over(arrival)
+    keyed = earlier_max(
+        evs.filter(F.col("raw_order_id").isNotNull()),
+        key="raw_order_id", order=["received_at", "event_id"], value="ts", name="seen_max_ts",
     )
     unkeyed = evs.filter(F.col("raw_order_id").isNull()).withColumn(
         "seen_max_ts", F.lit(None).cast("timestamp")
@@ -342,6 +338,33 @@ def late_order_events(events: DataFrame, lateness_seconds: int = 3600) -> DataFr
     )
 
 
+def earlier_max(df: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` among rows of the same ``key`` that
+    come before the row in ``order`` (null for a key's first row).
+
+    Rows are range partitioned on ``(key, *order)``, so a key holding a large
+    share of the rows spans several partitions.  Each partition computes the
+    running maximum of its own slice of a key; the per-partition maxima (one
+    row per key and partition) carry the running maximum across partitions.
+    The partitioned rows are written once so both passes see the same split.
+    """
+    from pyspark.sql import Window
+
+    parts = materialize(
+        df.repartitionByRange(key, *order).withColumn("_part", F.spark_partition_id())
+    )
+    local = Window.partitionBy(key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = parts.withColumn("_local_max", F.max(value).over(local))
+    blocks = parts.groupBy(key, "_part").agg(F.max(value).alias("_block_max"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select(key, "_part", F.max("_block_max").over(before).alias("_carried_max"))
+    return (
+        within.join(carried, [key, "_part"])
+        .withColumn(name, F.greatest(F.col("_local_max"), F.col("_carried_max")))
+        .drop("_part", "_local_max", "_carried_max")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).  Unlike the aggregations above, it walks each
 # order's events one at a time with a recursive query, so it checks the

@@ -57,3 +57,29 @@ def test_payout_split(spark):
     )
     got = {(r.order_id, r.party): r.amount for r in lifecycle.settle_orders(escrows).collect()}
     assert got == {(1, "courier"): 35, (1, "owner"): 144, (2, "courier"): 0, (2, "owner"): 4}
+
+
+def test_earlier_max_with_one_hot_key(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(3000):
+        key = "hot" if i % 3 == 0 else f"k{rng.randrange(200)}"
+        rows.append((i, key, base + dt.timedelta(seconds=rng.randrange(10**6)), base + dt.timedelta(seconds=i)))
+    df = spark.createDataFrame(rows, "event_id bigint, k string, ts timestamp, received_at timestamp")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "11")
+    try:
+        got = {r.event_id: r.m for r in lifecycle.earlier_max(
+            df, key="k", order=["received_at", "event_id"], value="ts", name="m").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    want, seen = {}, {}
+    for eid, key, ts, _ in sorted(rows, key=lambda r: (r[3], r[0])):
+        prev = seen.get(key)
+        want[eid] = None if prev is None else prev.replace(tzinfo=None)
+        seen[key] = max(seen.get(key, ts), ts)
+    assert got == want
