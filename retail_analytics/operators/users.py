@@ -92,11 +92,21 @@ def deletion_verdicts(deletions: DataFrame, users: DataFrame) -> DataFrame:
     holders = users.select(F.col("id").alias("user_id"), fold(F.col("email")).alias("folded")).join(
         named, "folded", "left_semi"
     )
-    ranked_users = rank_within(holders, ["folded"], ["user_id"], "k")
-    ranked_requests = rank_within(requests, ["folded"], ["request_id"], "k")
-    return ranked_requests.join(ranked_users, ["folded", "k"], "left").select(
-        "request_id", "email", "user_id",
-        F.when(F.col("user_id").isNull(), F.lit(UNKNOWN_USER)).alias("error"),
+    # Requests (side 0) and the users holding their emails (side 1) are
+    # numbered in one distributed sort; k is the rank within (email, side).
+    both = requests.select("folded", F.lit(0).alias("side"), F.col("request_id").alias("key")).unionByName(
+        holders.select("folded", F.lit(1).alias("side"), F.col("user_id").alias("key"))
+    )
+    ranked = rank_within(both, ["folded", "side"], ["key"], "k")
+    ranked_requests = ranked.filter(F.col("side") == 0).select("folded", "k", F.col("key").alias("request_id"))
+    ranked_users = ranked.filter(F.col("side") == 1).select("folded", "k", F.col("key").alias("user_id"))
+    return (
+        requests.join(ranked_requests, ["folded", "request_id"])
+        .join(ranked_users, ["folded", "k"], "left")
+        .select(
+            "request_id", "email", "user_id",
+            F.when(F.col("user_id").isNull(), F.lit(UNKNOWN_USER)).alias("error"),
+        )
     )
 
 

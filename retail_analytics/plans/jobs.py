@@ -155,7 +155,7 @@ def store_refresh_job(spark: SparkSession, source: str) -> DataFrame:
     del_verdicts = write_snapshot(user_ops.deletion_verdicts(deletions, users), f"{out}/users/deletions")
     store = store.with_tables(users=user_ops.remaining_users(users, del_verdicts))
 
-    intake = Intake(read_table(spark, source, "order_requests"), store)
+    intake = Intake(read_table(spark, source, "order_requests"), store, materialized=True)
     write_snapshot(intake.results(), f"{out}/intake/results")
     headers = intake.headers()
     store = store.with_tables(

@@ -65,7 +65,8 @@ def run_order_request_stream(
             "orders": max_id(store.store_orders), "lines": max_id(store.order_lines),
         }
         frozen = materialize(batch)
-        intake = Intake(frozen, store, order_id_base=counters["orders"], line_id_base=counters["lines"])
+        intake = Intake(frozen, store, order_id_base=counters["orders"], line_id_base=counters["lines"],
+                        materialized=True)
         write_batch(intake.results(), f"{out}/results", batch_id)
         write_batch(intake.headers().drop("buyer"), f"{out}/orders", batch_id)
         write_batch(intake.lines(), f"{out}/lines", batch_id)
