@@ -19,12 +19,25 @@ from retail_analytics.sources.snapshots import materialize
 
 _LOW_BITS = (1 << 33) - 1
 
+#: Inputs up to this many rows are numbered by one ordered window in a single
+#: task (after counting them); larger ones by the distributed sort below.
+SINGLE_TASK_ROWS = 1_000_000
+
 
 def with_ordinal(df: DataFrame, order: list[Column | str], name: str = "ordinal") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
 
-    ``order`` must be unique per row, so the numbering is deterministic.
+    ``order`` must be unique per row, so the numbering is deterministic.  The
+    input is counted first: a batch of at most ``SINGLE_TASK_ROWS`` rows is
+    numbered with ``row_number`` over one ordered window (a proven bound on
+    what a single task sorts); anything larger takes the distributed path.
     """
+    if df.count() <= SINGLE_TASK_ROWS:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    return _distributed_ordinal(df, order, name)
+
+
+def _distributed_ordinal(df: DataFrame, order: list[Column | str], name: str) -> DataFrame:
     cols = df.columns
     frozen = materialize(df.orderBy(*order).withColumn("_seq_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_seq_mid"), 33)

@@ -282,10 +282,13 @@ def settle_orders(escrows: DataFrame) -> DataFrame:
     return _payouts(escrows.filter(F.col("state") == "COMPLETE"))
 
 
-def replay_settlements(store: Store, replay: Replay) -> DataFrame:
-    """Payouts for orders that an accepted delivery in the log completes."""
+def replay_settlements(store: Store, replay: Replay, escrows_after: DataFrame | None = None) -> DataFrame:
+    """Payouts for orders that an accepted delivery in the log completes.
+
+    ``escrows_after`` may pass an already written ``replayed_escrows``."""
     done = replay.marks.filter(F.col("delivered_at").isNotNull()).select(F.col("oid").alias("order_id"))
-    escrows = replayed_escrows(store, replay).join(done, "order_id", "left_semi")
+    after = escrows_after if escrows_after is not None else replayed_escrows(store, replay)
+    escrows = after.join(done, "order_id", "left_semi")
     return _payouts(escrows.withColumn("courier", comparable_address(F.col("courier"))))
 
 

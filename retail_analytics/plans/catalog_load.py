@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retail_analytics import load_store
 from retail_analytics.operators import catalog
 from retail_analytics.session import new_run_dir
-from retail_analytics.sources.snapshots import write_snapshot
+from retail_analytics.sources.snapshots import materialize, write_snapshot
 from retail_analytics.sources.tables import read_table
-from pyspark.sql import functions as F
 
 
 def _lines(spark: SparkSession, source: str) -> DataFrame:
@@ -38,14 +38,23 @@ def catalog_category_mentions(spark: SparkSession, source: str) -> DataFrame:
 
 
 class CatalogLoad:
-    """Every output of one catalog load, computed once."""
+    """Every output of one catalog load, computed once.
+
+    With ``materialized`` the verdicts and the accepted lines are written
+    once to the checkpoint folder, so the several outputs of a job do not
+    each re-validate every line.
+    """
 
-    def __init__(self, spark: SparkSession, source: str):
+    def __init__(self, spark: SparkSession, source: str, materialized: bool = False):
         store = load_store(spark, source)
         lines = _lines(spark, source)
         self.store = store
         self.verdicts = catalog.catalog_upload_verdicts(lines, store.products)
+        if materialized:
+            self.verdicts = materialize(self.verdicts)
         accepted = catalog.accepted_lines(lines, self.verdicts)
+        if materialized:
+            accepted = materialize(accepted)
         self.new_products = catalog.load_products(accepted, store.products)
         mentions = catalog.explode_categories(accepted)
         self.categories = catalog.upsert_categories(mentions, store.categories)
@@ -84,16 +93,24 @@ def catalog_upload_serial(spark: SparkSession, source: str) -> DataFrame:
 def catalog_upload_job(spark: SparkSession, source: str) -> DataFrame:
     """Load a batch of uploads and write products, categories, links, verdicts.
 
-    Everything goes to a new run folder: ``new_products`` and ``new_links``
-    (rows to append to the store), ``categories`` (the whole upserted
-    table) and ``verdicts``.  Rejected uploads contribute nothing.
+    Everything goes to a new run folder: ``verdicts``, ``new_products`` and
+    ``new_links`` (rows to append to the store) and ``categories`` (the whole
+    upserted table).  Rejected uploads contribute nothing.  Each output is
+    written once and the next step reads the written copy.
     """
-    load = CatalogLoad(spark, source)
+    store = load_store(spark, source)
+    lines = _lines(spark, source)
     out = new_run_dir(spark, "catalog_upload_job")
-    write_snapshot(load.new_products, f"{out}/new_products")
-    write_snapshot(load.categories, f"{out}/categories")
-    write_snapshot(load.new_links, f"{out}/new_links")
-    verdicts = load.verdicts.select(
+    judged = write_snapshot(catalog.catalog_upload_verdicts(lines, store.products), f"{out}/judged")
+    accepted = materialize(catalog.accepted_lines(lines, judged))
+    new_products = write_snapshot(catalog.load_products(accepted, store.products), f"{out}/new_products")
+    mentions = materialize(catalog.explode_categories(accepted))
+    categories = write_snapshot(catalog.upsert_categories(mentions, store.categories), f"{out}/categories")
+    write_snapshot(
+        catalog.link_product_categories(mentions, new_products, categories, store.product_categories),
+        f"{out}/new_links",
+    )
+    verdicts = judged.select(
         "upload_id", "n_lines", "error",
         F.when(F.col("accepted"), F.col("n_lines")).otherwise(F.lit(0)).cast("bigint").alias("n_added"),
     )

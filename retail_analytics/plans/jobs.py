@@ -14,10 +14,10 @@ from retail_analytics import load_store
 from retail_analytics.operators import catalog, history, lifecycle, reports, search
 from retail_analytics.operators import users as user_ops
 from retail_analytics.operators.intake import Intake
-from retail_analytics.schemas import ORDER_STATUSES, STORE_TABLES
+from retail_analytics.schemas import ORDER_STATUSES
 from retail_analytics.session import new_run_dir
 from retail_analytics.sources.json_export import export_document, export_json, export_value_list
-from retail_analytics.sources.snapshots import write_snapshot
+from retail_analytics.sources.snapshots import materialize, write_snapshot
 from retail_analytics.sources.tables import read_table
 from retail_analytics.store import Store
 
@@ -96,21 +96,13 @@ def store_table_write(spark: SparkSession, source: str) -> DataFrame:
     return spark.createDataFrame(rows, "table string, n_rows bigint, same boolean")
 
 
-def write_store(store: Store, folder: str) -> Store:
-    """Write every table of ``store`` under ``folder`` and return the written store."""
-    return Store(**{
-        name: write_snapshot(getattr(store, name), f"{folder}/{name}.parquet")
-        for name in STORE_TABLES
-    })
-
-
 def replay_outputs(events: DataFrame, store: Store, out: str) -> tuple[DataFrame, Store]:
     """Replay ``events`` on ``store``; write outcomes, both new snapshots and payouts."""
     replay = lifecycle.replay_order_events(events, store)
     outcomes = write_snapshot(replay.outcomes, f"{out}/outcomes")
     orders = write_snapshot(lifecycle.replayed_store_orders(store, replay), f"{out}/store_orders")
     escrows = write_snapshot(lifecycle.replayed_escrows(store, replay), f"{out}/escrows")
-    write_snapshot(lifecycle.replay_settlements(store, replay), f"{out}/payouts")
+    write_snapshot(lifecycle.replay_settlements(store, replay, escrows), f"{out}/payouts")
     return outcomes, store.with_tables(store_orders=orders, escrows=escrows)
 
 
@@ -124,21 +116,28 @@ def order_event_replay_job(spark: SparkSession, source: str) -> DataFrame:
 def store_refresh_job(spark: SparkSession, source: str) -> DataFrame:
     """Run the shop's whole batch cycle on one snapshot and publish both reports.
 
-    Steps, each writing its outputs and the next store snapshot: catalog
-    uploads, registrations, deletions, order intake (against the refreshed
-    catalog), event replay, payouts, then both sales reports on the result.
-    Returns the product report of the refreshed store.
+    Steps: catalog uploads, registrations, deletions, order intake (against
+    the refreshed catalog), event replay, payouts, then both sales reports on
+    the result.  Each step writes only what it changes: new rows to append
+    (products, links, orders, lines, escrows) and new snapshots of the tables
+    whose existing rows change (categories, users, store_orders, escrows);
+    the large unchanged tables are never rewritten.  Every written output is
+    read back, which also keeps the lineage of later steps short.  Returns
+    the product report of the refreshed store.
     """
     out = new_run_dir(spark, "store_refresh_job")
     store = load_store(spark, source)
 
     lines = read_table(spark, source, "catalog_lines")
     verdicts = write_snapshot(catalog.catalog_upload_verdicts(lines, store.products), f"{out}/catalog/verdicts")
-    accepted = catalog.accepted_lines(lines, verdicts)
+    accepted = materialize(catalog.accepted_lines(lines, verdicts))
     new_products = write_snapshot(catalog.load_products(accepted, store.products), f"{out}/catalog/new_products")
     mentions = catalog.explode_categories(accepted)
-    categories = catalog.upsert_categories(mentions, store.categories)
-    links = catalog.link_product_categories(mentions, new_products, categories, store.product_categories)
+    categories = write_snapshot(catalog.upsert_categories(mentions, store.categories), f"{out}/store/categories")
+    links = write_snapshot(
+        catalog.link_product_categories(mentions, new_products, categories, store.product_categories),
+        f"{out}/catalog/new_links",
+    )
     store = store.with_tables(
         products=store.products.unionByName(new_products.select("id", "name", "price")),
         categories=categories,
@@ -148,25 +147,32 @@ def store_refresh_job(spark: SparkSession, source: str) -> DataFrame:
 
     registrations = read_table(spark, source, "registrations")
     reg_verdicts = user_ops.registration_verdicts(registrations, store.users)
-    added = user_ops.new_users(reg_verdicts, store.users)
-    write_snapshot(reg_verdicts.drop("forename", "surname", "role"), f"{out}/users/registrations")
+    added = write_snapshot(user_ops.new_users(reg_verdicts, store.users), f"{out}/users/new_users")
+    write_snapshot(
+        reg_verdicts.join(added.select("request_id", F.col("id").alias("user_id")), "request_id", "left")
+        .select("request_id", "email", "error", "user_id"),
+        f"{out}/users/registrations",
+    )
     users = user_ops.registered_users(added, store.users)
     deletions = read_table(spark, source, "deletions")
     del_verdicts = write_snapshot(user_ops.deletion_verdicts(deletions, users), f"{out}/users/deletions")
-    store = store.with_tables(users=user_ops.remaining_users(users, del_verdicts))
+    store = store.with_tables(
+        users=write_snapshot(user_ops.remaining_users(users, del_verdicts), f"{out}/store/users")
+    )
 
     intake = Intake(read_table(spark, source, "order_requests"), store, materialized=True)
+    new_orders = write_snapshot(intake.headers().drop("request_id", "buyer"), f"{out}/intake/new_orders")
+    new_lines = write_snapshot(
+        intake.lines().select("id", "order_id", "product_id", "quantity"), f"{out}/intake/new_lines")
+    new_escrows = write_snapshot(intake.escrows(), f"{out}/intake/new_escrows")
     write_snapshot(intake.results(), f"{out}/intake/results")
-    headers = intake.headers()
     store = store.with_tables(
-        store_orders=store.store_orders.unionByName(headers.drop("request_id", "buyer")),
-        order_lines=store.order_lines.unionByName(intake.lines().select("id", "order_id", "product_id", "quantity")),
-        escrows=store.escrows.unionByName(intake.escrows()),
+        store_orders=store.store_orders.unionByName(new_orders),
+        order_lines=store.order_lines.unionByName(new_lines),
+        escrows=store.escrows.unionByName(new_escrows),
     )
-    store = write_store(store, f"{out}/store_before_events")
 
     _, store = replay_outputs(read_table(spark, source, "order_events"), store, f"{out}/events")
-    store = write_store(store, f"{out}/store")
 
     product_report = write_snapshot(reports.product_statistics(store), f"{out}/reports/product_rows")
     export_document(product_report, f"{out}/reports/product_statistics", "statistics")

@@ -79,3 +79,20 @@ def test_price_parsing_matches_decimal_rules(spark, texts):
     got = [r.p for r in df.select(parse_price(F.col("t")).alias("p")).collect()]
     want = [reference_price(t) for t in texts]
     assert got == want
+
+
+def test_distributed_numbering_equals_window(spark, odd):
+    from pyspark.sql import Window
+
+    from retail_analytics.operators import ids
+
+    lines = read_table(spark, odd, "order_lines").select("id", "order_id")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        got = {r.id: r.n for r in ids._distributed_ordinal(lines, ["order_id", "id"], "n").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    want = {r.id: r.n for r in lines.withColumn(
+        "n", F.row_number().over(Window.orderBy("order_id", "id"))).collect()}
+    assert got == want
