@@ -29,8 +29,6 @@ partition.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,16 +81,27 @@ def _eligibility(action: Column) -> dict[str, Column]:
     }
 
 
-@dataclass
 class Replay:
-    """The replay of one event log against one store snapshot."""
+    """The replay of one event log against one store snapshot.
+
+    ``marks`` holds ``oid, paid_at, picked_at, picked_by, delivered_at`` for
+    orders that moved; ``book`` is the starting order book.  ``outcomes``
+    (``event_id, order_id, action, error, status, state, courier`` per
+    event) is planned only when first used, since the replayed tables and
+    payouts need the marks alone.
+    """
 
-    outcomes: DataFrame
-    """``event_id, order_id, action, error, status, state, courier`` per event."""
-    marks: DataFrame
-    """``oid, paid_at, picked_at, picked_by, delivered_at`` for orders that moved."""
-    book: DataFrame
-    """The starting order book (``order_book``)."""
+    def __init__(self, marks: DataFrame, book: DataFrame, plan_outcomes):
+        self.marks = marks
+        self.book = book
+        self._plan_outcomes = plan_outcomes
+        self._outcomes = None
+
+    @property
+    def outcomes(self) -> DataFrame:
+        if self._outcomes is None:
+            self._outcomes = self._plan_outcomes()
+        return self._outcomes
 
 
 def replay_order_events(events: DataFrame, store: Store) -> Replay:
@@ -161,80 +170,83 @@ def replay_order_events(events: DataFrame, store: Store) -> Replay:
              F.min("picked_by").alias("picked_by"), F.min("delivered_at").alias("delivered_at"))
     )
 
-    keyed = distinct_events(events).select(*columns).withColumn("oid", oid)
-    bad = keyed.filter(~good_key).select(
-        "event_id",
-        F.lit(None).cast("bigint").alias("order_id"),
-        "action",
-        F.when(F.col("raw_order_id").isNull(), F.lit(MISSING_ID)).otherwise(F.lit(INVALID_ID)).alias("error"),
-        F.lit(None).cast("string").alias("status"),
-        F.lit(None).cast("string").alias("state"),
-        F.lit(None).cast("string").alias("courier"),
-    )
-    judged = (
-        keyed.filter(good_key)
-        .join(book.withColumn("known", F.lit(True)), "oid", "left")
-        .withColumn("pos", F.struct("ts", "event_id"))
-        .join(marks, "oid", "left")
-    )
-    known = F.col("known").isNotNull()
-    pos = F.col("pos")
-
-    def values_at(inclusive: bool) -> tuple[Column, Column, Column]:
-        def passed(mark: str) -> Column:
-            m = F.col(mark)
-            return m.isNotNull() & ((pos >= m) if inclusive else (pos > m))
-
-        status = (F.when(passed("delivered_at"), F.lit("COMPLETE"))
-                  .when(passed("picked_at"), F.lit("PENDING")).otherwise(status0))
-        state = (F.when(passed("delivered_at"), F.lit("COMPLETE"))
-                 .when(passed("picked_at"), F.lit("PICKED_UP"))
-                 .when(passed("paid_at"), F.lit("PAID")).otherwise(state0))
-        courier = F.when(passed("picked_at"), F.col("picked_by")).otherwise(F.col("courier0"))
-        return status, state, courier
-
-    st, sa, _ = values_at(inclusive=False)
-    status_after, state_after, courier_after = values_at(inclusive=True)
-    addr = F.col("address")
-    wrong_signer = ~F.coalesce(comparable_address(addr) == comparable_address(F.col("buyer")), F.lit(False))
-    action = F.col("action")
-    pay_error = (
-        F.when(addr.isNull(), F.lit(INVALID_CREDENTIALS))
-        .when(F.coalesce(F.coalesce(F.col("payer_balance"), F.lit(0)) < F.col("cost"), F.lit(False)),
-              F.lit(INSUFFICIENT_FUNDS))
-        .when(~F.coalesce(sa == "CREATED", F.lit(False)), F.lit(ALREADY_PAID))
-        .when(wrong_signer, F.lit(WRONG_ACCOUNT))
-    )
-    pickup_error = (
-        F.when(~F.coalesce(st == "CREATED", F.lit(False)), F.lit(INVALID_ID))
-        .when(addr.isNull() | (addr == ""), F.lit(MISSING_ADDRESS))
-        .when(~is_address(addr), F.lit(INVALID_ADDRESS))
-        .when(~F.coalesce(sa == "PAID", F.lit(False)), F.lit(NOT_PAID))
-    )
-    deliver_error = (
-        F.when(~F.coalesce(F.col("actor_email") == F.col("customer_email"), F.lit(False))
-               | ~F.coalesce(st == "PENDING", F.lit(False)), F.lit(INVALID_ID))
-        .when(addr.isNull(), F.lit(INVALID_CREDENTIALS))
-        .when(wrong_signer, F.lit(WRONG_ACCOUNT))
-        .when(F.coalesce(sa == "CREATED", F.lit(False)), F.lit(NOT_PAID))
-        .when(F.coalesce(sa == "PAID", F.lit(False)), F.lit(NOT_PICKED_UP))
-    )
-    error = (
-        F.when(~known, F.lit(INVALID_ID))
-        .when(action == PAY, pay_error)
-        .when(action == PICKUP, pickup_error)
-        .when(action == DELIVER, deliver_error)
-    )
-    good = judged.select(
-        "event_id",
-        F.when(known, F.col("oid")).alias("order_id"),
-        "action",
-        error.alias("error"),
-        F.when(known, status_after).alias("status"),
-        F.when(known, state_after).alias("state"),
-        F.when(known, courier_after).alias("courier"),
-    )
-    return Replay(outcomes=good.unionByName(bad), marks=marks, book=book)
+    def plan_outcomes() -> DataFrame:
+        keyed = distinct_events(events).select(*columns).withColumn("oid", oid)
+        bad = keyed.filter(~good_key).select(
+            "event_id",
+            F.lit(None).cast("bigint").alias("order_id"),
+            "action",
+            F.when(F.col("raw_order_id").isNull(), F.lit(MISSING_ID)).otherwise(F.lit(INVALID_ID)).alias("error"),
+            F.lit(None).cast("string").alias("status"),
+            F.lit(None).cast("string").alias("state"),
+            F.lit(None).cast("string").alias("courier"),
+        )
+        judged = (
+            keyed.filter(good_key)
+            .join(book.withColumn("known", F.lit(True)), "oid", "left")
+            .withColumn("pos", F.struct("ts", "event_id"))
+            .join(marks, "oid", "left")
+        )
+        known = F.col("known").isNotNull()
+        pos = F.col("pos")
+
+        def values_at(inclusive: bool) -> tuple[Column, Column, Column]:
+            def passed(mark: str) -> Column:
+                m = F.col(mark)
+                return m.isNotNull() & ((pos >= m) if inclusive else (pos > m))
+
+            status = (F.when(passed("delivered_at"), F.lit("COMPLETE"))
+                      .when(passed("picked_at"), F.lit("PENDING")).otherwise(status0))
+            state = (F.when(passed("delivered_at"), F.lit("COMPLETE"))
+                     .when(passed("picked_at"), F.lit("PICKED_UP"))
+                     .when(passed("paid_at"), F.lit("PAID")).otherwise(state0))
+            courier = F.when(passed("picked_at"), F.col("picked_by")).otherwise(F.col("courier0"))
+            return status, state, courier
+
+        st, sa, _ = values_at(inclusive=False)
+        status_after, state_after, courier_after = values_at(inclusive=True)
+        addr = F.col("address")
+        wrong_signer = ~F.coalesce(comparable_address(addr) == comparable_address(F.col("buyer")), F.lit(False))
+        action = F.col("action")
+        pay_error = (
+            F.when(addr.isNull(), F.lit(INVALID_CREDENTIALS))
+            .when(F.coalesce(F.coalesce(F.col("payer_balance"), F.lit(0)) < F.col("cost"), F.lit(False)),
+                  F.lit(INSUFFICIENT_FUNDS))
+            .when(~F.coalesce(sa == "CREATED", F.lit(False)), F.lit(ALREADY_PAID))
+            .when(wrong_signer, F.lit(WRONG_ACCOUNT))
+        )
+        pickup_error = (
+            F.when(~F.coalesce(st == "CREATED", F.lit(False)), F.lit(INVALID_ID))
+            .when(addr.isNull() | (addr == ""), F.lit(MISSING_ADDRESS))
+            .when(~is_address(addr), F.lit(INVALID_ADDRESS))
+            .when(~F.coalesce(sa == "PAID", F.lit(False)), F.lit(NOT_PAID))
+        )
+        deliver_error = (
+            F.when(~F.coalesce(F.col("actor_email") == F.col("customer_email"), F.lit(False))
+                   | ~F.coalesce(st == "PENDING", F.lit(False)), F.lit(INVALID_ID))
+            .when(addr.isNull(), F.lit(INVALID_CREDENTIALS))
+            .when(wrong_signer, F.lit(WRONG_ACCOUNT))
+            .when(F.coalesce(sa == "CREATED", F.lit(False)), F.lit(NOT_PAID))
+            .when(F.coalesce(sa == "PAID", F.lit(False)), F.lit(NOT_PICKED_UP))
+        )
+        error = (
+            F.when(~known, F.lit(INVALID_ID))
+            .when(action == PAY, pay_error)
+            .when(action == PICKUP, pickup_error)
+            .when(action == DELIVER, deliver_error)
+        )
+        good = judged.select(
+            "event_id",
+            F.when(known, F.col("oid")).alias("order_id"),
+            "action",
+            error.alias("error"),
+            F.when(known, status_after).alias("status"),
+            F.when(known, state_after).alias("state"),
+            F.when(known, courier_after).alias("courier"),
+        )
+        return good.unionByName(bad)
+
+    return Replay(marks, book, plan_outcomes)
 
 
 def replayed_store_orders(store: Store, replay: Replay) -> DataFrame:
