@@ -3,7 +3,9 @@
 Taken emails live in Spark's state store, keyed by the case-folded email:
 within a micro-batch the lowest passing ``request_id`` of an email wins, and
 once an email is accepted every later request for it is rejected, across
-micro-batches and restarts.  New user ids continue from a counter written
+micro-batches and restarts.  The stored users' emails are written once and
+read as a second stream that marks them taken in the first micro-batch, so
+no micro-batch joins the whole user table.  New user ids continue from a counter written
 next to the output of the previous batch.
 """
 
@@ -35,37 +37,46 @@ RESULTS = T.StructType([
 
 
 def _judge_email(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("request_id")
-    taken = bool(state.get[0]) if state.exists else False
+    rows = pd.concat(list(batches), ignore_index=True)
+    is_stored = rows["is_stored"].astype(bool)
+    requests = rows[~is_stored].sort_values("request_id")
+    taken = (bool(state.get[0]) if state.exists else False) or bool(is_stored.any())
     errors = []
-    for r in rows.itertuples(index=False):
+    for r in requests.itertuples(index=False):
         if r.static_error is not None and not pd.isna(r.static_error):
             errors.append(r.static_error)
-        elif bool(r.stored) or taken:
+        elif taken:
             errors.append(rules.EMAIL_TAKEN)
         else:
             errors.append(None)
             taken = True
     if taken:
         state.update((True,))
-    out = rows[["request_id", "forename", "surname", "email", "role"]].copy()
-    out["error"] = errors
-    yield out
+    if len(requests):
+        out = requests[["request_id", "forename", "surname", "email", "role"]].copy()
+        out["error"] = errors
+        yield out
 
 
-def judged_registrations(registrations: DataFrame, users: DataFrame) -> DataFrame:
-    """Streaming verdicts: static rules, stored emails, then the taken-email state."""
+def judged_registrations(registrations: DataFrame, stored_emails: DataFrame) -> DataFrame:
+    """Streaming verdicts: static rules, then the taken-email state.
+
+    ``stored_emails`` is a stream of case-folded emails already held by
+    users (column ``folded``); each marks its email taken.
+    """
     checked = registrations.select(
-        "request_id", "forename", "surname", "email", "role", rules.registration_static_error().alias("static_error"),
+        "request_id", "forename", "surname", "email", "role",
+        rules.registration_static_error().alias("static_error"),
     )
     key = F.when(F.col("static_error").isNull(), fold(F.col("email"))).otherwise(
         F.concat(F.lit("\u0000"), F.col("request_id").cast("string"))
     )
-    stored = users.select(fold(F.col("email")).alias("key")).distinct().withColumn("stored", F.lit(True))
-    keyed = checked.withColumn("key", key).join(stored, "key", "left").withColumn(
-        "stored", F.coalesce(F.col("stored"), F.lit(False))
+    request_rows = checked.select(key.alias("key"), F.lit(False).alias("is_stored"), *checked.columns)
+    stored_rows = stored_emails.select(
+        F.col("folded").alias("key"), F.lit(True).alias("is_stored"),
+        *[F.lit(None).cast(checked.schema[c].dataType).alias(c) for c in checked.columns],
     )
-    return keyed.groupBy("key").applyInPandasWithState(
+    return request_rows.unionByName(stored_rows).groupBy("key").applyInPandasWithState(
         _judge_email, JUDGED, "taken boolean", "append", GroupStateTimeout.NoTimeout
     )
 
@@ -84,7 +95,13 @@ def run_registration_stream(
     ``users`` (new users, without passwords) and ``counters``.
     """
     stream = read_stream(spark, registrations_path, REGISTRATIONS, max_files_per_trigger)
-    judged = judged_registrations(stream, users)
+    stored_path = f"{out}/stored_emails"
+    try:
+        spark.read.parquet(stored_path)
+    except Exception:
+        users.select(fold(F.col("email")).alias("folded")).distinct().write.parquet(stored_path)
+    stored = read_stream(spark, stored_path, T.StructType([T.StructField("folded", T.StringType())]))
+    judged = judged_registrations(stream, stored)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         counters = last_counters(spark, f"{out}/counters", batch_id, ["users"]) or {"users": max_id(users)}
