@@ -84,7 +84,7 @@ class Texts:
 def slices(column: pa.Array, most: int | None = None) -> Iterator[Texts]:
     """The texts of an Arrow column, in runs of about ``most`` bytes."""
     most = most or SLICE_BYTES
-    column = column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return
     _, ends, data = column.buffers()

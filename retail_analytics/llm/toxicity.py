@@ -10,7 +10,7 @@ Training reads a bounded sample of labelled texts, in one task; scoring reads
 every text, whole, where it lies.  Null and empty texts have no features and
 get the model's base rate.  Without labelled rows, or with labels of one kind
 only, the weights stay empty and every score is the base rate.  Repeated rows
-are scored one by one; other columns of the input are ignored.
+are scored one by one; other columns of the input are passed on.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from retail_analytics.llm.texts import Texts, mix, slices
 
@@ -126,7 +127,8 @@ def train_toxicity(labelled: DataFrame, most_rows: int = 16_000, bits: int = 20)
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score`` (0 to 1) to rows of ``doc_id``, ``text``; the text is dropped."""
+    """``df`` with ``score`` (0 to 1) for its ``text``; a column of that name is replaced."""
+    df = df.drop("score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << model.bits)
@@ -139,9 +141,9 @@ def score_toxicity(df: DataFrame, model: ToxicityModel) -> DataFrame:
                 key = np.unique((owner[hit] << model.bits) | buckets[hit])
                 total = np.bincount(key >> model.bits, table[key & ((1 << model.bits) - 1)], texts.n)
                 scores.append(1 / (1 + np.exp(-np.clip(total + model.bias, -30, 30))))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(scores))], ["doc_id", "score"])
+            yield batch.append_column("score", pa.array(np.concatenate(scores)))
 
-    return df.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
+    return df.mapInArrow(run, StructType(df.schema.fields + [StructField("score", DoubleType())]))
 
 
 def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -163,7 +165,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document; a fifth of the documents never served for training."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = score_toxicity(documents, train_toxicity(training_rows(documents, labels)))
+    scored = score_toxicity(documents.select("doc_id", "text"), train_toxicity(training_rows(documents, labels)))
     return scored.select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
