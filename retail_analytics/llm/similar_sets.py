@@ -237,10 +237,11 @@ def _around_hubs(stars: DataFrame, sets: DataFrame, roots: DataFrame, percent: i
         stars.select("hub", "node")
         .join(busy, "hub")
         .join(split, ["hub", "node"], "left")
+        .join(roots, "node", "left")
         .join(a, "node")
         .join(b, "hub")
         .select(
-            "hub", "node", F.coalesce("apart", F.lit(False)).alias("apart"), F.size("a_set").alias("size"),
+            "hub", "node", F.coalesce("root", "node").alias("root"), F.coalesce("apart", F.lit(False)).alias("apart"), F.size("a_set").alias("size"),
             F.concat(F.array_except("a_set", "b_set"), F.array_except("b_set", "a_set")).alias("differs"),
         )
     )
@@ -256,7 +257,7 @@ def _around_hubs(stars: DataFrame, sets: DataFrame, roots: DataFrame, percent: i
     places = (
         differences.join(shared, ["hub", "node"])
         .select(
-            "hub", "node", "apart", "size", n.alias("n"),
+            "hub", "node", "root", "apart", "size", n.alias("n"),
             F.when(F.col("apart"), F.floor(most / 2) + 1).otherwise(near).alias("short"),
             (most + 1).alias("long"),
             (n - F.size("shared")).alias("before"),
@@ -264,23 +265,27 @@ def _around_hubs(stars: DataFrame, sets: DataFrame, roots: DataFrame, percent: i
         )
         .withColumn("at", F.col("before") + F.col("at") + 1)
         .where(F.col("at") <= F.greatest("short", "long"))
-        .select("hub", "node", "apart", "size", "n", "short", "long", "at", F.col("entry.element").alias("element"))
+        .select("hub", "node", "root", "apart", "size", "n", "short", "long", "at", F.col("entry.element").alias("element"))
     )
     x = places.where(F.col("at") <= F.col("short")).select(
-        "hub", "element", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("size").alias("a_size"), F.col("apart").alias("a_apart")
+        "hub", "element", F.col("node").alias("a"), F.col("n").alias("a_n"), (F.col("n") - F.col("at")).alias("a_rest"), F.col("size").alias("a_size"), F.col("apart").alias("a_apart"), F.col("root").alias("a_root")
     )
     y = places.where(F.col("at") <= F.col("long")).select(
-        "hub", "element", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("size").alias("b_size"), F.col("apart").alias("b_apart")
+        "hub", "element", F.col("node").alias("b"), F.col("n").alias("b_n"), (F.col("n") - F.col("at")).alias("b_rest"), F.col("size").alias("b_size"), F.col("apart").alias("b_apart"), F.col("root").alias("b_root")
     )
-    pairs = (
+    return (
         x.join(y, ["hub", "element"])
-        .where(F.col("a_apart") | F.col("b_apart"))
+        .where((F.col("a_root") != F.col("b_root")) & (F.col("a_apart") | F.col("b_apart")))
         .where((F.col("a_n") < F.col("b_n")) | ((F.col("a_n") == F.col("b_n")) & (F.col("a") != F.col("b"))))
         .where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
+        # What comes after the first common element bounds how many there can be.
+        .where(
+            (100 + percent) * (F.col("a_n") + F.col("b_n") - 2 - 2 * F.least("a_rest", "b_rest"))
+            <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
+        )
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-    return _apart(pairs, roots)
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
