@@ -39,7 +39,11 @@ from retail_analytics.sources.snapshots import materialize
 
 #: Bits of a shingle's hash that are kept; the rest number the texts of a slice.
 _BITS = 50
-_PAIRS = ((0, 1), (0, 2), (1, 2))
+#: Parts whose hashes make a signature, by the number of parts of a group.
+_SUBSETS = {1: ((0, 0),), 3: ((0, 1), (0, 2), (1, 2))}
+#: Cells of the histograms by which unlike sets are told apart cheaply, and the
+#: size from which a set has the larger one.
+_CELLS, _LARGE = (256, 4096), 1500
 
 
 def _sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,10 +64,10 @@ def _sums(cells: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 
 
 @lru_cache
-def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _bands(percent: int, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Smallest size of each band, its number of groups, and its spare groups.
 
-    A set with no more groups that have an empty pair of parts than there are
+    A set with no more groups that have an empty subset of parts than there are
     spare groups shares a signature that is not empty.  No groups are needed
     where similar sets are equal.
     """
@@ -71,16 +75,17 @@ def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     while low[-1] < 1 << 40:
         low.append(max(low[-1] + 1, low[-1] * 3 // 2))
         differ = 2 * (100 - percent) * (low[-1] - 1) // (100 + percent)
-        need = -(-(differ + 1) // 2)
-        extra = 1 + math.ceil(6 * need * math.exp(-low[-2] * 2 / 3 / need)) if differ else 0
+        need = -(-(differ + 1) // (2 if parts > 1 else 1))
+        filled = low[-2] * (2 / 3 if parts > 1 else 1) / need
+        extra = 1 + math.ceil(2 * parts * need * math.exp(-filled)) if differ else 0
         groups.append(need + extra if differ else 0)
         spare.append(extra)
     return np.array(low[:-1]), np.array(groups), np.array(spare)
 
 
-def _signatures(values: np.ndarray, owner: np.ndarray, n: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _signatures(values: np.ndarray, owner: np.ndarray, n: int, percent: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of each set, and the text of each signature."""
-    low, groups, spare = _bands(percent)
+    low, groups, spare = _bands(percent, parts)
     count = np.bincount(owner, minlength=n)
     own = np.searchsorted(low, count, "right") - 1
     out, texts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -95,13 +100,13 @@ def _signatures(values: np.ndarray, owner: np.ndarray, n: int, percent: int) ->
         at = used[owner]
         own_text, total = owner[at], int(cells.sum())
         group = ((spread[at] >> np.uint64(32)) * cells[own_text].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        part = (first[own_text] + group) * 3 + (spread[at] & np.uint64(0xFFFFFF)).astype(np.int64) % 3
-        sums = _sums(part, values[at], total * 3).reshape(-1, 3)
-        filled = np.bincount(part, minlength=total * 3).reshape(-1, 3) > 0
+        part = (first[own_text] + group) * parts + (spread[at] & np.uint64(0xFFFFFF)).astype(np.int64) % parts
+        sums = _sums(part, values[at], total * parts).reshape(-1, parts)
+        filled = np.bincount(part, minlength=total * parts).reshape(-1, parts) > 0
         text = np.repeat(np.arange(n), cells)
         number = np.arange(total) - first[text]
-        bare = np.bincount(text, filled.sum(axis=1) < 2, n) > spare[band]
-        for k, (a, b) in enumerate(_PAIRS):
+        bare = np.bincount(text, filled.sum(axis=1) < (parts + 1) // 2, n) > spare[band]
+        for k, (a, b) in enumerate(_SUBSETS[parts]):
             keep = filled[:, a] | filled[:, b] | bare[text]
             salt = (band[text] * 3 + k).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + number.astype(np.uint64)
             out.append(mix(mix(sums[:, a] + salt) + sums[:, b])[keep])
@@ -145,19 +150,52 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def similar_components(df: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def _least_difference(stars: DataFrame, documents: DataFrame) -> DataFrame:
+    """``stars`` with ``apart``: a lower bound of how many elements differ, as a
+    share of both sizes.  It is the difference of the sets' histograms."""
+    nodes = documents.dropDuplicates(["node"])
+    mine = nodes.select("node", F.col("cells").alias("a"), F.col("n_shingles").alias("a_n"))
+    hubs = nodes.select(F.col("node").alias("hub"), F.col("cells").alias("b"), F.col("n_shingles").alias("b_n"))
+
+    def differ(a: bytes, b: bytes) -> int:
+        a, b = (np.frombuffer(x, np.uint8).astype(np.int64) for x in (a, b))
+        fold = min(len(a), len(b))
+        return int(np.abs(a.reshape(-1, fold).sum(axis=0) - b.reshape(-1, fold).sum(axis=0)).sum())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = np.array([differ(a, b) for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist())], float)
+            both = batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(least / both)], ["hub", "node", "times", "apart"])
+
+    joined = stars.join(mine, "node").join(hubs, "hub").select("hub", "node", "times", "a", "b", "a_n", "b_n")
+    return joined.mapInArrow(run, "hub long, node long, times long, apart double")
+
+
+def similar_components(df: DataFrame, size: int = 5, percent: int = 80, parts: int = 3, reach: float | None = None) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``df``.
 
     Documents link when the Jaccard similarity of their sets of ``size``-word
     shingles is at least ``percent`` hundredths; ``component_id`` is the
     smallest ``doc_id`` that links lead to.
+
+    ``parts`` is 3, or 1 for a third fewer signatures that more unlike sets share.
+    With ``reach``, pairs around a hub are sought only among sets that differ
+    from it by up to so many times what a link allows.  Similar sets share a fifth
+    of their signatures or more, so a pair is then lost only if an unlike hub comes
+    first in every one of them.  Without ``reach`` no pair can be lost.
     """
 
     def count(ids, values, owner, nodes):
-        return {"doc_id": ids, "n_shingles": np.bincount(owner, minlength=len(ids)), "node": nodes}
+        rows, first = [], np.searchsorted(owner, np.arange(len(ids) + 1)).tolist()
+        for a, b in zip(first, first[1:]):
+            cells = _CELLS[b - a >= _LARGE]
+            found = np.bincount((values[a:b] % np.uint64(cells)).astype(np.int64), minlength=cells)
+            rows.append(np.minimum(found, 255).astype(np.uint8).tobytes())
+        return {"doc_id": ids, "n_shingles": np.bincount(owner, minlength=len(ids)), "node": nodes, "cells": pa.array(rows, pa.binary())}
 
     def sign(ids, values, owner, nodes):
-        signature, text = _signatures(values, owner, len(ids), percent)
+        signature, text = _signatures(values, owner, len(ids), percent, parts)
         return {"signature": signature.astype(np.int64), "node": nodes[text]}
 
     def spell(ids, values, owner, nodes):
@@ -167,7 +205,7 @@ def similar_components(df: DataFrame, size: int = 5, percent: int = 80) -> DataF
         return {"node": nodes, "shingles": lists}
 
     known = df.where(F.col("doc_id").isNotNull())
-    documents = materialize(_read(df, size, "doc_id long, n_shingles long, node long", count))
+    documents = materialize(_read(df, size, "doc_id long, n_shingles long, node long, cells binary", count))
     signatures = _read(known, size, "signature long, node long", sign)
     hubs = (
         signatures.groupBy("signature")
@@ -175,12 +213,17 @@ def similar_components(df: DataFrame, size: int = 5, percent: int = 80) -> DataF
         .where(F.col("hub") != F.col("last"))
         .select("signature", "hub")
     )
-    stars = materialize(
+    stars = (
         signatures.join(hubs, "signature")
         .where(F.col("node") != F.col("hub"))
         .groupBy("hub", "node")
         .agg(F.count("*").alias("times"))
     )
+    allowed = (100 - percent) / (100 + percent) + 1e-9
+    stars = materialize(_least_difference(stars, documents))
+    if reach is not None:
+        stars = stars.where(F.col("apart") <= reach * allowed)
+    near = stars.where(F.col("apart") <= allowed)
     wanted = stars.select("node").union(stars.select("hub")).distinct()
     wanted = materialize(documents.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     sets = materialize(
@@ -189,14 +232,15 @@ def similar_components(df: DataFrame, size: int = 5, percent: int = 80) -> DataF
     )
 
     # First each node with the hub it meets most, then what is still apart.
-    main = stars.groupBy(F.col("node").alias("b")).agg(F.max_by("hub", F.struct("times", "hub")).alias("a"))
+    main = near.groupBy(F.col("node").alias("b")).agg(F.max_by("hub", F.struct("times", "hub")).alias("a"))
     links = materialize(_linked(main, sets, percent))
-    rest = _apart(stars.select(F.col("hub").alias("a"), F.col("node").alias("b")), components(links))
+    rest = _apart(near.select(F.col("hub").alias("a"), F.col("node").alias("b")), components(links))
     links = materialize(links.union(_linked(rest, sets, percent)))
     roots = components(links)
     links = materialize(links.union(_linked(_around_hubs(stars, sets, roots, percent), sets, percent)))
     roots = components(links)
 
+    documents = documents.drop("cells")
     classes = documents.where(F.col("n_shingles") > 0).join(roots, "node", "left")
     named = (
         classes.groupBy(F.coalesce("root", "node").alias("class")).agg(F.min("doc_id").alias("component_id"))

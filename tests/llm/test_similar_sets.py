@@ -39,8 +39,9 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
                 copy[rng.randrange(len(copy))] = word()
             rows.append((len(rows), " ".join(copy)))
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    for size, percent in ((3, 90), (5, 80)):
-        found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_components(df, size, percent).collect()}
+    for size, percent, parts, reach in ((3, 90, 3, None), (5, 80, 1, 2.0)):
+        groups = similar_components(df, size, percent, parts, reach)
+        found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in groups.collect()}
         assert found == _components(rows, size, percent)
 
 
