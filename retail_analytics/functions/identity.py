@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from retail_analytics.functions.text import WHITE_SPACE_CLASS
 
 #: A wallet address: 40 hexadecimal digits, optionally after ``0x``.
-ADDRESS_PATTERN = r"^(0[xX])?[0-9a-fA-F]{40}$"
+ADDRESS_PATTERN = r"^(0[xX])?[0-9a-fA-F]{40}\z"
 
 #: An email: one ``@``, a local part without white space, and a domain of two
 #: or more dot-separated labels of letters, digits or hyphens whose last label
 #: is two or more letters.
 EMAIL_PATTERN = (
-    r"^[^@" + WHITE_SPACE_CLASS[1:-1] + r"]+@([\p{L}\p{Nd}-]+\.)+\p{L}{2,}$"
+    r"^[^@" + WHITE_SPACE_CLASS[1:-1] + r"]+@([\p{L}\p{Nd}-]+\.)+\p{L}{2,}\z"
 )
 
 

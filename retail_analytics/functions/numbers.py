@@ -9,10 +9,10 @@ from retail_analytics.functions.text import strip_space
 from retail_analytics.schemas import MONEY
 
 #: Plain or exponent decimal notation; rejects nan, inf, digit separators.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 #: An optionally signed run of ASCII digits with spaces around it.
-WHOLE_NUMBER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+WHOLE_NUMBER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 
 def parse_price(text: Column) -> Column:
@@ -26,7 +26,7 @@ def parse_price(text: Column) -> Column:
     as_money = t.try_cast(MONEY)
     ok = (
         t.rlike(DECIMAL_PATTERN)
-        & ~F.coalesce(t.try_cast("double") < 0, F.lit(False))
+        & ~t.rlike(r"^-[0-9.]*[1-9]")
         & as_money.isNotNull()
     )
     return F.when(ok, as_money)

@@ -277,7 +277,7 @@ def replayed_escrows(store: Store, replay: Replay) -> DataFrame:
 def _payouts(escrows: DataFrame) -> DataFrame:
     """Two rows per escrow: a fifth of the cost (rounded down) to the courier,
     the rest to the owner."""
-    courier_share = F.floor(F.col("cost") / 5).cast("bigint")
+    courier_share = F.expr("cost div 5")
     return escrows.select(
         "order_id",
         F.inline(F.array(

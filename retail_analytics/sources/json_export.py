@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def export_json(df: DataFrame, path: str) -> None:
     """Write one JSON object per row (JSON lines), in parallel part files."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    df.write.mode("errorifexists").options(ignoreNullFields="false", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
 
 
 def export_document(df: DataFrame, path: str, key: str, order: list | None = None) -> None:

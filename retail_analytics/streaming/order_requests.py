@@ -9,6 +9,7 @@ requests arrive in ``request_id`` order.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +34,9 @@ def last_counters(spark: SparkSession, root: str, batch_id: int, names: list[str
     """Counters written by the latest batch before ``batch_id``, if any."""
     try:
         counters = spark.read.parquet(root)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = (
         counters.filter(F.col("batch_id") < batch_id)

@@ -74,7 +74,9 @@ def judged_registrations(registrations: DataFrame, stored_emails: DataFrame) ->
     request_rows = checked.select(key.alias("key"), F.lit(False).alias("is_stored"), *checked.columns)
     stored_rows = stored_emails.select(
         F.col("folded").alias("key"), F.lit(True).alias("is_stored"),
-        *[F.lit(None).cast(checked.schema[c].dataType).alias(c) for c in checked.columns],
+        # A null here would turn the ids of requests beside it into floating point.
+        F.lit(0).cast("bigint").alias("request_id"),
+        *[F.lit(None).cast(checked.schema[c].dataType).alias(c) for c in checked.columns if c != "request_id"],
     )
     return request_rows.unionByName(stored_rows).groupBy("key").applyInPandasWithState(
         _judge_email, JUDGED, "taken boolean", "append", GroupStateTimeout.NoTimeout

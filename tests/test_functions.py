@@ -44,3 +44,17 @@ def test_addresses_and_emails(spark):
 def test_strip_space(spark):
     df = spark.createDataFrame([(" \tGarden Care  ",), ("　Kitchen",), ("x y",)], "s string")
     assert [r.v for r in df.select(strip_space(F.col("s")).alias("v")).collect()] == ["Garden Care", "Kitchen", "x y"]
+
+
+def test_checks_reject_a_trailing_newline_and_tiny_negative_prices(spark):
+    from retail_analytics.functions.identity import is_address, is_email
+    from retail_analytics.functions.numbers import WHOLE_NUMBER_PATTERN, parse_price
+
+    # Made-up values.
+    row = spark.createDataFrame(
+        [("0x" + "a" * 40 + "\n", "a@b.cd\n", "12\n", "-1e-400", "-0.0")], "address string, email string, id string, below string, zero string"
+    ).select(
+        is_address(F.col("address")), is_email(F.col("email")), F.col("id").rlike(WHOLE_NUMBER_PATTERN),
+        parse_price(F.col("below")).isNull(), parse_price(F.col("zero")).isNull(),
+    ).first()
+    assert tuple(row) == (False, False, False, True, False)
