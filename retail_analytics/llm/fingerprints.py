@@ -35,8 +35,8 @@ def text_key(text: str) -> Column:
 
 def hashed_terms(text: str) -> Column:
     """Distinct words of a text, hashed."""
-    words = F.filter(F.split(F.lower(F.col(text)), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
-    return F.array_distinct(F.transform(F.coalesce(words, F.array().cast("array<string>")), lambda w: F.xxhash64(w)))
+    words = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), "[\\x00-/:-@\\[-`{-\\x7F]+")
+    return F.transform(F.array_remove(F.array_distinct(words), ""), lambda w: F.xxhash64(w))
 
 
 def lexicon(df: DataFrame, text: str = "text", least: float = 0.001, most: float = 0.1) -> DataFrame:
