@@ -127,3 +127,15 @@ def test_token_totals_count_a_repeated_batch_once(spark, tmp_path):
         token_totals.commit(changes, folder, batch)
     found = {(r["source"], r["documents"], r["tokens"]) for r in token_totals.totals(spark, folder).collect()}
     assert found == {("a", 1, 12), (None, 1, 1)}
+
+
+def test_words_of_the_text_itself_leave_room_for_others():
+    texts = ["a b a a c b".split(), [], ["a"], "c c c".split()]
+    word = np.array([ord(w) for t in texts for w in t])
+    lengths = [len(t) for t in texts]
+    text = np.repeat(np.arange(len(texts)), lengths)
+    count, escape, divisor = ppm._earlier(word, text, np.append(0, np.cumsum(lengths)))
+    assert count.tolist() == [t[:i].count(w) for t in texts for i, w in enumerate(t)]
+    places = [t[:i] for t in texts for i in range(len(t) + 1)]
+    own = [sum(before.count(w) - ppm.NEW for w in set(before)) for before in places]
+    assert np.allclose(np.array(own) / divisor + escape, 1)
