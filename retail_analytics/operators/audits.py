@@ -17,7 +17,8 @@ def order_total_audit(store: Store) -> DataFrame:
     """Orders whose stored total differs from their lines at current prices.
 
     Lines whose product is missing add nothing and are counted in
-    ``missing_lines``; such orders are reported too.
+    ``missing_lines``; such orders are reported too.  ``recomputed`` is null where
+    the sum does not fit a price.
     """
     products = store.products.select(F.col("id").alias("product_id"), F.col("price").alias("unit"))
     per_order = (
@@ -34,10 +35,10 @@ def order_total_audit(store: Store) -> DataFrame:
         .join(per_order, "order_id", "left")
         .select(
             "order_id", "price",
-            F.coalesce(F.col("recomputed"), F.lit(0)).cast("decimal(18,2)").alias("recomputed"),
+            F.coalesce(F.col("recomputed"), F.lit(0)).try_cast("decimal(18,2)").alias("recomputed"),
             F.coalesce(F.col("missing_lines"), F.lit(0)).cast("bigint").alias("missing_lines"),
         )
-        .filter((F.col("recomputed") != F.col("price")) | (F.col("missing_lines") > 0))
+        .filter(~F.col("recomputed").eqNullSafe(F.col("price")) | (F.col("missing_lines") > 0))
     )
 
 

@@ -324,6 +324,49 @@ def delivery_queue_after_replay(store: Store, replay: Replay) -> DataFrame:
     )
 
 
+def _as_utc(stored: Column) -> Column:
+    return F.concat(stored.cast("string"), F.lit("Z")).cast("timestamp")
+
+
+def _whole_days(since: Column, until: Column) -> tuple[Column, Column]:
+    """Whole days between two moments, and whether more than 30 days lie there."""
+    micros, day = F.unix_micros(until) - F.unix_micros(since), F.lit(86_400_000_000)
+    return F.floor(micros / day).cast("bigint"), micros > 30 * day
+
+
+def _waiting_orders(events: DataFrame, store: Store, replay: Replay) -> DataFrame:
+    """Orders no courier has taken after the replay, with ``now``, the latest arrival in the log."""
+    latest = F.lit(events.agg(F.unix_micros(F.max("received_at"))).first()[0]).cast("bigint")
+    orders = replayed_store_orders(store, replay).filter(F.col("status") == "CREATED")
+    return orders.select(F.col("id").alias("order_id"), "customer_email", "timestamp", F.timestamp_micros(latest).alias("now"))
+
+
+def stale_orders(events: DataFrame, store: Store, replay: Replay) -> DataFrame:
+    """Orders that have waited for a courier for more than 30 days, paid or not."""
+    days, overdue = _whole_days(_as_utc(F.col("timestamp")), F.col("now"))
+    escrows = replayed_escrows(store, replay).select("order_id", "state")
+    return _waiting_orders(events, store, replay).filter(overdue).join(escrows, "order_id", "left").select(
+        "order_id", "customer_email", "timestamp",
+        F.coalesce(F.col("state") == "PAID", F.lit(False)).alias("paid"), days.alias("age_days"),
+    )
+
+
+def refund_candidates(events: DataFrame, store: Store, replay: Replay) -> DataFrame:
+    """Escrows paid more than 30 days ago whose order no courier has taken.
+
+    An escrow that was paid before the log counts from its order's timestamp.
+    """
+    escrows = replayed_escrows(store, replay).filter(F.col("state") == "PAID").select("order_id", "buyer", "cost")
+    paid = replay.marks.select(F.col("oid").alias("order_id"), F.col("paid_at.ts").alias("paid_ts"))
+    days, overdue = _whole_days(F.col("paid_at"), F.col("now"))
+    return (
+        _waiting_orders(events, store, replay).join(escrows, "order_id").join(paid, "order_id", "left")
+        .withColumn("paid_at", F.coalesce("paid_ts", _as_utc(F.col("timestamp"))))
+        .filter(overdue)
+        .select("order_id", "buyer", "cost", "paid_at", days.alias("waiting_days"))
+    )
+
+
 def late_order_events(events: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
     """Events that arrived more than ``lateness_seconds`` after they happened.
 
@@ -529,6 +572,30 @@ SELECT o.id, o.customer_email AS email, coalesce(f.state = 'PAID', FALSE) AS pai
 FROM store_orders o JOIN final_book f ON f.oid = o.id WHERE f.status = 'CREATED'
 """
 
+_LATEST_SQL = "latest AS (SELECT epoch_us(max(received_at)) AS now FROM order_events)"
+
+STALE_ORDERS_SQL = f"""
+WITH {replay_cte_sql()}, {_LATEST_SQL}
+SELECT o.id AS order_id, o.customer_email, o.timestamp, coalesce(f.state = 'PAID', FALSE) AS paid,
+       CAST((now - epoch_us(o.timestamp)) // 86400000000 AS BIGINT) AS age_days
+FROM store_orders o JOIN final_book f ON f.oid = o.id, latest
+WHERE f.status = 'CREATED' AND now - epoch_us(o.timestamp) > 30 * 86400000000
+"""
+
+REFUND_CANDIDATES_SQL = f"""
+WITH {replay_cte_sql()}, {_LATEST_SQL}, payments AS (
+  SELECT x.order_id, min(e.ts) AS ts FROM outcomes x JOIN order_events e USING (event_id)
+  WHERE x.action = 'pay' AND x.error IS NULL GROUP BY x.order_id
+), paid AS (
+  SELECT e.order_id, e.buyer, e.cost, coalesce(p.ts, o.timestamp AT TIME ZONE 'UTC') AS paid_at
+  FROM escrows e JOIN store_orders o ON o.id = e.order_id JOIN final_book f ON f.oid = o.id
+  LEFT JOIN payments p ON p.order_id = o.id
+  WHERE f.status = 'CREATED' AND f.state = 'PAID'
+)
+SELECT order_id, buyer, cost, paid_at, CAST((now - epoch_us(paid_at)) // 86400000000 AS BIGINT) AS waiting_days
+FROM paid, latest WHERE now - epoch_us(paid_at) > 30 * 86400000000
+"""
+
 ORDER_SETTLEMENTS_SQL = """
 SELECT order_id, 'courier' AS party, courier AS address, CAST(floor(cost / 5) AS BIGINT) AS amount
 FROM escrows WHERE state = 'COMPLETE'

@@ -61,6 +61,51 @@ HAVING SUM(CASE WHEN o.status = 'COMPLETE' THEN l.quantity ELSE 0 END) > 0
 """
 
 
+def monthly_category_revenue(store: Store) -> DataFrame:
+    """Units and revenue of completed orders per month and category name.
+
+    Revenue is at current prices; a line counts once per link between its product
+    and a category of that name.  ``previous_revenue`` is that of the calendar
+    month before.  Lines are reduced per month and product before they meet names.
+    """
+    orders = store.store_orders.filter(F.col("status") == COMPLETE).select(
+        F.col("id").alias("order_id"), F.trunc("timestamp", "month").alias("month")
+    )
+    prices = store.products.select(F.col("id").alias("product_id"), "price")
+    sold = (
+        store.order_lines.select("order_id", "product_id", "quantity").join(orders, "order_id")
+        .groupBy("month", "product_id").agg(F.sum("quantity").alias("units")).join(prices, "product_id")
+    )
+    names = store.categories.select(F.col("id").alias("category_id"), F.col("name").alias("category"))
+    per_month = (
+        sold.join(store.product_categories.select("product_id", "category_id").join(names, "category_id"), "product_id")
+        .groupBy("month", "category")
+        .agg(F.sum("units").cast("bigint").alias("units"), F.sum(F.col("price") * F.col("units")).cast("decimal(38,2)").alias("revenue"))
+    )
+    # One row per month in each window.
+    months = Window.partitionBy("category").orderBy("month")
+    follows = F.lag("month").over(months) == F.add_months("month", -1)
+    return per_month.withColumn(
+        "previous_revenue", F.when(follows, F.lag("revenue").over(months)).otherwise(0).cast("decimal(38,2)")
+    )
+
+
+MONTHLY_CATEGORY_REVENUE_SQL = """
+WITH monthly AS (
+  SELECT CAST(date_trunc('month', o.timestamp) AS DATE) AS month, c.name AS category,
+         CAST(sum(l.quantity) AS BIGINT) AS units, CAST(sum(p.price * l.quantity) AS DECIMAL(38,2)) AS revenue
+  FROM order_lines l
+  JOIN store_orders o ON o.id = l.order_id AND o.status = 'COMPLETE'
+  JOIN products p ON p.id = l.product_id
+  JOIN product_categories pc ON pc.product_id = p.id
+  JOIN categories c ON c.id = pc.category_id
+  GROUP BY ALL
+)
+SELECT m.*, CAST(coalesce(b.revenue, 0) AS DECIMAL(38,2)) AS previous_revenue
+FROM monthly m LEFT JOIN monthly b ON b.category = m.category AND b.month = m.month - INTERVAL 1 MONTH
+"""
+
+
 def category_statistics(store: Store) -> DataFrame:
     """Every category name ranked by units delivered in completed orders.
 

@@ -18,7 +18,7 @@ from retail_analytics.schemas import ORDER_STATUSES
 from retail_analytics.session import new_run_dir
 from retail_analytics.sources.json_export import export_document, export_json, export_value_list
 from retail_analytics.sources.snapshots import materialize, write_snapshot
-from retail_analytics.sources.tables import read_table
+from retail_analytics.sources.tables import read_table, write_store_table
 from retail_analytics.store import Store
 
 
@@ -75,7 +75,8 @@ def fingerprint(df: DataFrame) -> DataFrame:
     """Row count and two order-independent hash sums: equal fingerprints mean
     equal multisets up to a negligible collision chance, without shuffling
     any rows."""
-    cols = [F.col(c) for c in df.columns]
+    # Hashes skip nulls, so each column's null flag is hashed beside it.
+    cols = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
     return df.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
@@ -83,16 +84,20 @@ def fingerprint(df: DataFrame) -> DataFrame:
     )
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether both have the same column names, types and multiset of rows."""
+    return a.dtypes == b.dtypes and tuple(fingerprint(a).first()) == tuple(fingerprint(b).first())
+
+
 def store_table_write(spark: SparkSession, source: str) -> DataFrame:
     """Write ``store_orders`` and ``order_lines`` as new snapshots and verify them."""
     out = new_run_dir(spark, "store_table_write")
     rows = []
     for table in ("store_orders", "order_lines"):
         src = read_table(spark, source, table)
-        back = write_snapshot(src, f"{out}/{table}")
-        a, b = fingerprint(src).first(), fingerprint(back).first()
-        same = back.schema == src.schema and tuple(a) == tuple(b)
-        rows.append((table, int(b["n"]), bool(same)))
+        write_store_table(src, out, table)
+        back = spark.read.parquet(f"{out}/{table}.parquet")
+        rows.append((table, back.count(), same_rows(src, back)))
     return spark.createDataFrame(rows, "table string, n_rows bigint, same boolean")
 
 

@@ -76,6 +76,18 @@ def delivery_queue_after_replay(spark: SparkSession, source: str) -> DataFrame:
     return lifecycle.delivery_queue_after_replay(store, replay)
 
 
+def stale_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Orders still waiting for a courier 30 days after they were placed."""
+    store, replay = _replay(spark, source)
+    return lifecycle.stale_orders(read_table(spark, source, "order_events"), store, replay)
+
+
+def refund_candidates(spark: SparkSession, source: str) -> DataFrame:
+    """Paid escrows whose order no courier picked up within 30 days."""
+    store, replay = _replay(spark, source)
+    return lifecycle.refund_candidates(read_table(spark, source, "order_events"), store, replay)
+
+
 def product_statistics_after_replay(spark: SparkSession, source: str) -> DataFrame:
     """Product sales report on the replayed order book."""
     store, replay = _replay(spark, source)

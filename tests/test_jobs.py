@@ -1,11 +1,14 @@
 """Write jobs: rejected inputs write nothing, written rows match the verdicts."""
 
+import datetime
 import glob
+import json
 
 from pyspark.sql import functions as F
 
 from retail_analytics.plans import catalog_load, intake, jobs, users
 from retail_analytics.session import output_root
+from retail_analytics.sources.json_export import export_document, export_json
 from retail_analytics.sources.tables import read_table
 
 
@@ -53,3 +56,41 @@ def test_replay_job_is_repeatable(spark, small):
     first = {tuple(r) for r in jobs.order_event_replay_job(spark, small).collect()}
     second = {tuple(r) for r in jobs.order_event_replay_job(spark, small).collect()}
     assert first == second
+
+
+def written_json(folder):
+    (path,) = glob.glob(f"{folder.replace('file://', '').replace('file:', '')}/part-*")
+    with open(path, encoding="utf-8") as f:
+        return json.load(f)
+
+
+def test_published_reports_hold_the_returned_rows(spark, small):
+    rows = [r.asDict() for r in jobs.product_statistics_job(spark, small).collect()]
+    document = written_json(latest_run(spark, "product_statistics_job") + "/document")["statistics"]
+    by_name = lambda r: r["name"]
+    assert sorted(document, key=by_name) == sorted(rows, key=by_name)
+    ranked = jobs.category_statistics_job(spark, small).orderBy("rank").collect()
+    document = written_json(latest_run(spark, "category_statistics_job") + "/document")
+    assert document == {"statistics": [r["name"] for r in ranked]}
+
+
+def test_json_of_odd_values_and_no_rows(spark, tmp_path):
+    moment = datetime.datetime(2024, 1, 2, 3, 4, 5, 123456)
+    df = spark.createDataFrame([(2, 'a "b"\n', moment), (1, None, None)], "n int, s string, t timestamp_ntz")
+    export_document(df, f"{tmp_path}/rows", "rows", order=["n"])
+    last = {"n": 2, "s": 'a "b"\n', "t": "2024-01-02T03:04:05.123456"}
+    assert written_json(f"{tmp_path}/rows") == {"rows": [{"n": 1, "s": None, "t": None}, last]}
+    export_document(df.limit(0), f"{tmp_path}/none", "rows")
+    assert written_json(f"{tmp_path}/none") == {"rows": []}
+    export_json(df.where("n = 2").coalesce(1), f"{tmp_path}/lines")
+    assert written_json(f"{tmp_path}/lines") == last
+
+
+def test_snapshots_differ_by_type_and_place_of_nulls(spark, small):
+    assert {r["same"] for r in jobs.store_table_write(spark, small).collect()} == {True}
+    rows = lambda values, types: spark.createDataFrame(values, types)
+    a = rows([(1, None, 2)], "a int, b int, c int")
+    assert jobs.same_rows(a, a)
+    assert not jobs.same_rows(a, rows([(1, 2, None)], "a int, b int, c int"))
+    assert not jobs.same_rows(a, rows([(1, None, 2)], "a int, b int, c long"))
+    assert not jobs.same_rows(a, a.union(a))

@@ -15,6 +15,8 @@ CASES = [
     ("replay_settlements", lifecycle.REPLAY_SETTLEMENTS_SQL),
     ("courier_earnings", lifecycle.COURIER_EARNINGS_SQL),
     ("delivery_queue_after_replay", lifecycle.DELIVERY_QUEUE_AFTER_REPLAY_SQL),
+    ("stale_orders", lifecycle.STALE_ORDERS_SQL),
+    ("refund_candidates", lifecycle.REFUND_CANDIDATES_SQL),
     ("order_settlements", lifecycle.ORDER_SETTLEMENTS_SQL),
     ("late_order_events", lifecycle.LATE_ORDER_EVENTS_SQL),
     ("courier_workload", lifecycle.COURIER_WORKLOAD_SQL),
