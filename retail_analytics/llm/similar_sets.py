@@ -207,12 +207,10 @@ def similar_components(df: DataFrame, size: int = 5, percent: int = 80, parts: i
     known = df.where(F.col("doc_id").isNotNull())
     documents = materialize(_read(df, size, "doc_id long, n_shingles long, node long, cells binary", count))
     signatures = _read(known, size, "signature long, node long", sign)
-    # Half of a node's bits tell whether a signature has more than one node.
-    low = lambda name: F.col(name).bitwiseAND(F.lit(0xFFFFFFFF))
     hubs = (
         signatures.groupBy("signature")
-        .agg(F.min("node").alias("hub"), F.max(low("node")).alias("last"))
-        .where(low("hub") != F.col("last"))
+        .agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+        .where("hub != last")
         .select("signature", "hub")
     )
     stars = (

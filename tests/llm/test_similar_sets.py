@@ -45,6 +45,19 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
         assert found == _components(rows, size, percent)
 
 
+def test_pairs_without_further_variants_are_linked(spark):
+    # Made-up texts: each has one near copy, with another last word.
+    rng = random.Random(6)
+    rows = []
+    for i in range(60):
+        text = " ".join("".join(rng.choices("abcdef", k=5)) for _ in range(60))
+        rows += [(2 * i, text + " x"), (2 * i + 1, text + " y")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    for size, percent, parts in ((3, 90, 3), (5, 80, 1)):
+        found = {r["doc_id"]: r["component_id"] for r in similar_components(df, size, percent, parts).collect()}
+        assert found == {doc_id: doc_id // 2 * 2 for doc_id, _ in rows}
+
+
 def test_empty_table_repeated_rows_and_null_ids(spark):
     schema = "doc_id long, text string, node string, hub int"
     assert similar_components(spark.createDataFrame([], schema)).count() == 0
