@@ -33,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that of the smallest id, of each group of similar ones."""
-    groups = similar_sets.similar_components(docs, size=5, percent=80, parts=1, reach=2.0)
+    groups = similar_sets.similar_components(docs, size=5, percent=80, parts=1)
     return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 

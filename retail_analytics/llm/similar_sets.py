@@ -172,7 +172,7 @@ def _least_difference(stars: DataFrame, documents: DataFrame) -> DataFrame:
     return joined.mapInArrow(run, "hub long, node long, times long, apart double")
 
 
-def similar_components(df: DataFrame, size: int = 5, percent: int = 80, parts: int = 3, reach: float | None = None) -> DataFrame:
+def similar_components(df: DataFrame, size: int = 5, percent: int = 80, parts: int = 3) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``df``.
 
     Documents link when the Jaccard similarity of their sets of ``size``-word
@@ -180,10 +180,6 @@ def similar_components(df: DataFrame, size: int = 5, percent: int = 80, parts: i
     smallest ``doc_id`` that links lead to.
 
     ``parts`` is 3, or 1 for a third fewer signatures that more unlike sets share.
-    With ``reach``, pairs around a hub are sought only among sets that differ
-    from it by up to so many times what a link allows.  Similar sets share a fifth
-    of their signatures or more, so a pair is then lost only if an unlike hub comes
-    first in every one of them.  Without ``reach`` no pair can be lost.
     """
 
     def count(ids, values, owner, nodes):
@@ -221,8 +217,6 @@ def similar_components(df: DataFrame, size: int = 5, percent: int = 80, parts: i
     )
     allowed = (100 - percent) / (100 + percent) + 1e-9
     stars = materialize(_least_difference(stars, documents))
-    if reach is not None:
-        stars = stars.where(F.col("apart") <= reach * allowed)
     near = stars.where(F.col("apart") <= allowed)
     wanted = stars.select("node").union(stars.select("hub")).distinct()
     wanted = materialize(documents.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))

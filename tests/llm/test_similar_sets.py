@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from corpus_pipeline import drop_near_duplicates
 from retail_analytics.llm.similar_sets import similar_components
 
 
@@ -39,8 +40,8 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
                 copy[rng.randrange(len(copy))] = word()
             rows.append((len(rows), " ".join(copy)))
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    for size, percent, parts, reach in ((3, 90, 3, None), (5, 80, 1, 2.0)):
-        groups = similar_components(df, size, percent, parts, reach)
+    for size, percent, parts in ((3, 90, 3), (5, 80, 1)):
+        groups = similar_components(df, size, percent, parts)
         found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in groups.collect()}
         assert found == _components(rows, size, percent)
 
@@ -58,6 +59,25 @@ def test_pairs_without_further_variants_are_linked(spark):
         assert found == {doc_id: doc_id // 2 * 2 for doc_id, _ in rows}
 
 
+def test_near_copies_among_many_unlike_texts_are_dropped(spark):
+    # Made-up short texts: a near copy, and variants whose changed word leaves
+    # too few shingles for a link but enough to share signatures.
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdef", k=6))
+    rows, kept = [], set()
+    for i in range(20):
+        original = [word() for _ in range(17)]
+        group = [(1000 * i, " ".join(original)), (1000 * i + 1, " ".join([*original[:-1], word()]))]
+        for k in range(100):
+            variant = list(original)
+            variant[rng.randrange(4, 13)] = word()
+            group.append((1000 * i + 2 + k, " ".join(variant)))
+        rows += group
+        kept |= {root for _, root in _components(group, 5, 80).values()}
+    found = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r["doc_id"] for r in found.collect()} == kept
+
+
 def test_empty_table_repeated_rows_and_null_ids(spark):
     schema = "doc_id long, text string, node string, hub int"
     assert similar_components(spark.createDataFrame([], schema)).count() == 0
