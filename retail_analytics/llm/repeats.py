@@ -8,9 +8,11 @@ else, in any text or the same one, is removed.  Matches never cross texts.
    whose anchored middle occurs twice can repeat.  This settles most text.
 2. Runs that are equal as a whole repeat as a whole.
 3. The others share a middle but differ further out.  Their texts are dealt out
-   by narrower middles, equal ones once.  Each task turns its strings into shard
-   Burrows-Wheeler transforms over quarter-length blocks and merges these; a
-   common prefix of four blocks marks a repeated string.
+   by narrower middles, equal ones once.  Where many pieces share a middle, as
+   around a passage that is common in the corpus, each string is dealt out by
+   itself.  So what must be compared at once is bounded: a task turns the strings
+   of a few middles into shard Burrows-Wheeler transforms over quarter-length
+   blocks and merges these; a common prefix of four blocks marks a repeated string.
 
 Null and empty texts lose nothing.  Repeated rows repeat each other, so texts of
 at least ``length`` bytes among them are removed whole.  Null and repeated ids
@@ -35,6 +37,8 @@ from retail_analytics.sources.snapshots import materialize
 #: Places among which an anchor is chosen, bytes that it is chosen by, starts in
 #: a narrower run, and strings in one shard.
 _REACH, _GRAM, _NARROW, _SHARD = 128, 16, 32, 16_384
+#: Pieces with one middle that are compared at once; their strings fill a shard.
+_PIECES = _SHARD // _NARROW
 
 
 def _runs(texts: Texts, length: int) -> dict[str, np.ndarray]:
@@ -116,12 +120,49 @@ def _narrow(length: int):
     return run
 
 
+def _dealt(pieces: DataFrame, length: int) -> DataFrame:
+    """``pieces`` with middles that few distinct ones share.
+
+    Pieces of a middle that more than ``_PIECES`` share are cut into single strings,
+    whose middle is the whole string, so that no middle has more distinct pieces.
+    """
+    times = pieces.groupBy("middle").agg(F.count("*").alias("n"))
+    common = sized(materialize(times.where(F.col("n") > _PIECES).select("middle")))
+    single = (
+        pieces.join(common, "middle", "left_semi")
+        .select("key", "start", "copies", "text", F.explode(F.sequence(F.lit(0), F.octet_length("text") - length)).alias("at"))
+        .select("key", (F.col("start") + F.col("at")).alias("start"), "copies", F.substring("text", F.col("at") + 1, F.lit(length)).alias("text"))
+        .withColumn("middle", F.xxhash64("text"))
+        .withColumn("piece", F.col("middle"))
+    )
+    return pieces.join(common, "middle", "left_anti").select(single.columns).union(single)
+
+
+def _whole_middles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Rows sorted by middle, about a batch at a time, without parting a middle."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        middle = batch.column("middle").to_numpy()
+        if held and held[-1].column("middle")[-1].as_py() != middle[0]:
+            yield held
+            held = []
+        last = int(np.searchsorted(middle, middle[-1]))
+        if last:
+            yield [*held, batch.slice(0, last)]
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield held
+
+
 def _repeated(length: int):
-    """Stretches of starts whose strings occur again in this partition."""
+    """Stretches of starts whose strings occur again under the same middle."""
     block = -(-length // 4)
     at = np.array([0, block, 2 * block, length - block])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, starts, weights, shards, suffixes, strings = [], [], [], [], [], 0
         for batch in batches:
             for texts in slices(batch.column("text")):
@@ -156,6 +197,10 @@ def _repeated(length: int):
             first, last = hit[new], hit[np.append(new[1:], True)]
             yield pa.RecordBatch.from_pydict({"piece": piece[first], "first": start[first], "last": start[last]})
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _whole_middles(batches):
+            yield from find(group)
+
     return run
 
 
@@ -224,10 +269,12 @@ def without_repeats(df: DataFrame, length: int = 400) -> DataFrame:
         .agg(F.collect_list(F.struct("start", "count", "behind", "copies")).alias("runs"))
     )
     pieces = materialize(texts.join(sized(asked, 100_000), "key").mapInArrow(_narrow(length), _PIECE))
+    pieces = _dealt(pieces, length)
     found = (
         pieces.groupBy("middle", "piece")
         .agg(F.sum("copies").alias("copies"), F.min("text").alias("text"))
         .repartition("middle")
+        .sortWithinPartitions("middle")
         .mapInArrow(_repeated(length), "piece long, first long, last long")
     )
     inner = pieces.select("key", "start", "piece").join(found, "piece")

@@ -56,12 +56,8 @@ def test_toxicity_learns_words_and_scores_odd_rows(spark):
     assert all(0 <= s <= 1 for s in scores.values())
 
 
-def test_repeats_equal_a_search_for_every_string(spark):
-    rng = random.Random(2)
-    text = lambda n: "".join(rng.choices("abcdefgh é", k=n))
-    shared = text(700)
-    rows = [(1, text(300) + shared + text(200)), (2, shared[50:600] + text(400)), (3, "ab" * 600), (4, None), (5, text(900)), (5, "x")]
-    rows += [(6, rows[0][1][:500] + "!" + rows[0][1][501:]), (7, "")]
+def _without_repeats(rows):
+    """Id, removed bytes and the rest of each text, by a search for every string."""
     raw = [(t or "").encode() for _, t in rows]
     starts: dict[bytes, int] = {}
     for data in raw:
@@ -74,8 +70,37 @@ def test_repeats_equal_a_search_for_every_string(spark):
             if starts[data[i : i + 400]] > 1:
                 gone[i : i + 400] = True
         expected.append((doc_id, int(gone.sum()), np.frombuffer(data, np.uint8)[~gone].tobytes()))
+    return sorted(expected)
+
+
+def test_repeats_equal_a_search_for_every_string(spark):
+    rng = random.Random(2)
+    text = lambda n: "".join(rng.choices("abcdefgh é", k=n))
+    shared = text(700)
+    rows = [(1, text(300) + shared + text(200)), (2, shared[50:600] + text(400)), (3, "ab" * 600), (4, None), (5, text(900)), (5, "x")]
+    rows += [(6, rows[0][1][:500] + "!" + rows[0][1][501:]), (7, "")]
     found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r["doc_id"], r["n_removed"], bytes(r["kept"])) for r in found) == sorted(expected)
+    assert sorted((r["doc_id"], r["n_removed"], bytes(r["kept"])) for r in found) == _without_repeats(rows)
+
+
+def test_a_common_passage_is_compared_in_bounded_groups(spark, monkeypatch):
+    # Made-up texts: one passage in all, with other text around it.
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    shared = text(420)
+    rows = [(i, text(60) + shared + text(60)) for i in range(1500)]
+    dealt = []
+
+    def record(df, *by):
+        dealt.append(df.groupBy(*by).count().agg({"count": "max"}).first()[0])
+        return repartition(df, *by)
+
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    repartition = type(df).repartition
+    monkeypatch.setattr(type(df), "repartition", record)
+    found = repeats.without_repeats(df).collect()
+    assert sorted((r["doc_id"], r["n_removed"], bytes(r["kept"])) for r in found) == _without_repeats(rows)
+    assert dealt and max(dealt) <= 512
 
 
 def test_leaks_are_found_exact_and_edited(spark):
