@@ -116,13 +116,13 @@ def accepted_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     return validate_catalog_lines(lines.join(ok, "upload_id", "left_semi"))
 
 
-def load_products(accepted: DataFrame, products: DataFrame) -> DataFrame:
-    """New products: one per accepted line, ids after the largest stored id in
-    ``(upload_id, line_no)`` order."""
+def load_products(accepted: DataFrame, products: DataFrame, last_id: int | None = None) -> DataFrame:
+    """New products: one per accepted line, ids after ``last_id`` (the largest stored
+    id by default) in ``(upload_id, line_no)`` order."""
     return with_new_ids(
         accepted.select("upload_id", "line_no", "name", "price"),
         ["upload_id", "line_no"],
-        max_id(products),
+        max_id(products) if last_id is None else last_id,
     ).select("id", "upload_id", "line_no", "name", "price")
 
 
@@ -160,8 +160,10 @@ def link_product_categories(
     new_products: DataFrame,
     categories: DataFrame,
     product_categories: DataFrame,
+    last_id: int | None = None,
 ) -> DataFrame:
-    """One link per mention on an accepted line, numbered in mention order.
+    """One link per mention on an accepted line, numbered in mention order after
+    ``last_id`` (the largest stored id by default).
 
     ``categories`` is the upserted table; a mention links to the lowest id
     whose case-folded name equals its own.
@@ -177,7 +179,7 @@ def link_product_categories(
         .select("product_id", "category_id", "upload_id", "line_no", "pos")
     )
     return with_new_ids(
-        linked, ["upload_id", "line_no", "pos"], max_id(product_categories)
+        linked, ["upload_id", "line_no", "pos"], max_id(product_categories) if last_id is None else last_id
     ).select("id", "product_id", "category_id", "upload_id", "line_no", "pos")
 
 

@@ -59,6 +59,15 @@ CATALOG_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+#: Lines of uploads as they arrive; ``n_lines`` is the length of the line's upload.
+CATALOG_FEED = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("upload_id", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("n_lines", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
 ORDER_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("customer_email", T.StringType()),
@@ -105,6 +114,7 @@ STORE_TABLES = {
 #: Raw inputs the jobs receive, by name.
 INPUT_TABLES = {
     "catalog_lines": CATALOG_LINES,
+    "catalog_feed": CATALOG_FEED,
     "order_requests": ORDER_REQUESTS,
     "order_events": ORDER_EVENTS,
     "registrations": REGISTRATIONS,

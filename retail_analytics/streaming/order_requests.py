@@ -9,7 +9,6 @@ requests arrive in ``request_id`` order.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +18,7 @@ from retail_analytics.operators.intake import Intake
 from retail_analytics.schemas import ORDER_REQUESTS
 from retail_analytics.sources.snapshots import materialize
 from retail_analytics.store import Store
-from retail_analytics.streaming.common import read_batches, read_stream, run_available, write_batch
+from retail_analytics.streaming.common import read_batches, read_stream, read_written, run_available, write_batch
 
 RESULTS = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -32,11 +31,8 @@ RESULTS = T.StructType([
 
 def last_counters(spark: SparkSession, root: str, batch_id: int, names: list[str]) -> dict | None:
     """Counters written by the latest batch before ``batch_id``, if any."""
-    try:
-        counters = spark.read.parquet(root)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    counters = read_written(spark, root)
+    if counters is None:
         return None
     row = (
         counters.filter(F.col("batch_id") < batch_id)

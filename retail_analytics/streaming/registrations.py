@@ -24,7 +24,7 @@ from retail_analytics.operators import users as rules
 from retail_analytics.operators.ids import max_id, with_new_ids
 from retail_analytics.schemas import REGISTRATIONS
 from retail_analytics.sources.snapshots import materialize
-from retail_analytics.streaming.common import read_batches, read_stream, run_available, write_batch
+from retail_analytics.streaming.common import read_batches, read_stream, run_available, write_batch, write_once
 from retail_analytics.streaming.order_requests import last_counters
 
 JUDGED = "request_id long, forename string, surname string, email string, role string, error string"
@@ -98,10 +98,7 @@ def run_registration_stream(
     """
     stream = read_stream(spark, registrations_path, REGISTRATIONS, max_files_per_trigger)
     stored_path = f"{out}/stored_emails"
-    try:
-        spark.read.parquet(stored_path)
-    except Exception:
-        users.select(fold(F.col("email")).alias("folded")).distinct().write.parquet(stored_path)
+    write_once(spark, stored_path, lambda: users.select(fold(F.col("email")).alias("folded")).distinct())
     stored = read_stream(spark, stored_path, T.StructType([T.StructField("folded", T.StringType())]))
     judged = judged_registrations(stream, stored)
 

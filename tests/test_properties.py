@@ -90,7 +90,7 @@ def test_distributed_numbering_equals_window(spark, odd):
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "7")
     try:
-        got = {r.id: r.n for r in ids._distributed_ordinal(lines, ["order_id", "id"], "n").collect()}
+        got = {r.id: r.n for r in ids.with_ordinal(lines, ["order_id", "id"], "n").collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     want = {r.id: r.n for r in lines.withColumn(

@@ -1,29 +1,40 @@
 """Streams split into several files and stopped half way must equal the batch results."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
+from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from retail_analytics import load_store
 from retail_analytics.operators import intake, users
+from retail_analytics.schemas import STORE_TABLES
 from retail_analytics.sources.tables import read_table
-from retail_analytics.streaming import order_events, order_requests, registrations
+from retail_analytics.store import Store
+from retail_analytics.streaming import catalog_uploads, order_events, order_requests, registrations
 from tests import lifecycle_reference as ref
+from tests.test_properties import reference_price
 
 
 ARRIVAL = {"order_events": ["received_at", "event_id"], "order_requests": ["request_id"],
-           "registrations": ["request_id"]}
+           "registrations": ["request_id"], "catalog_feed": ["seq"]}
 
 
 def _two_phase(source, table, run, n_files=5):
-    """Offer the table in arrival order as files, in two rounds with a restart between."""
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     data = pq.read_table(os.path.join(source, f"{table}.parquet")).sort_by(
         [(c, "ascending") for c in ARRIVAL[table]])
+    return _in_two(data, run, n_files)
+
+
+def _in_two(data, run, n_files):
+    """Offer rows in order as files, in two rounds with a restart between."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     size = -(-data.num_rows // n_files)
     os.makedirs(f"{folder}/staging")
     os.makedirs(f"{folder}/input")
@@ -95,3 +106,97 @@ def test_registration_stream_equals_batch(spark, small):
                                              "request_id", "left")
             .select("request_id", "email", "error", "user_id").collect()}
     assert got == want
+
+
+def plain_uploads(feed, stored_names):
+    """One arriving line at a time: ``upload_id`` to ``accepted, error, n_added``."""
+    names, held, lengths, out = {n.lower() for n in stored_names}, {}, {}, {}
+    for row in feed.sort_values("seq").itertuples():
+        if row.upload_id in out:
+            continue
+        lines = held.setdefault(row.upload_id, {})
+        lines.setdefault(row.line_no, row.line)
+        if row.line_no == 0:
+            lengths.setdefault(row.upload_id, row.n_lines)
+        n = lengths.get(row.upload_id, 0)
+        if n < 1 or any(i not in lines for i in range(n)):
+            continue
+        error = None
+        for i in range(n):
+            fields = lines[i].split(",")
+            if len(fields) != 3:
+                error = f"Incorrect number of values on line {i}."
+            elif reference_price(fields[2]) is None:
+                error = f"Incorrect price on line {i}."
+            elif fields[1].lower() in names:
+                error = f"Product {fields[1]} already exists."
+            if error:
+                break
+        out[row.upload_id] = (error is None, error, 0 if error else n)
+        if error is None:
+            names |= {lines[i].split(",")[1].lower() for i in range(n)}
+    return out
+
+
+@pytest.mark.parametrize("folder,n_files", [("odd", 3), ("odd", 7), ("small", 4)])
+def test_upload_stream_equals_one_line_at_a_time(spark, request, folder, n_files):
+    source = request.getfixturevalue(folder)
+    store = load_store(spark, source)
+    out = _two_phase(source, "catalog_feed", lambda s, o, c: catalog_uploads.run_catalog_upload_stream(
+        spark, s, store, o, c, 1), n_files)
+    got = {r.upload_id: (r.accepted, r.error, r.n_added) for r in catalog_uploads.stream_results(spark, out).collect()}
+    feed = read_table(spark, source, "catalog_feed").toPandas()
+    assert got == plain_uploads(feed, [r.name for r in store.products.collect()])
+    products, links = (spark.read.parquet(f"{out}/{t}") for t in ("products", "links"))
+    last = max(r.id for r in store.products.collect())
+    n_added = sum(n for _, _, n in got.values())
+    assert sorted(r.id for r in products.collect()) == list(range(last + 1, last + 1 + n_added))
+    categories = store.categories.select("id").union(spark.read.parquet(f"{out}/categories").select("id"))
+    assert categories.count() == categories.distinct().count()
+    assert links.join(products.select(F.col("id").alias("product_id")), "product_id", "left_anti").isEmpty()
+    assert links.join(categories.select(F.col("id").alias("category_id")), "category_id", "left_anti").isEmpty()
+    assert links.count() >= n_added
+
+
+def test_uploads_wait_for_their_last_line(spark):
+    # Made-up uploads: a is completed by its first line, b repeats a name of a, c never ends.
+    feed = [("a", 1, 2, "x,Two,2"), ("b", 0, 1, "x,one,1"), ("c", 0, 2, "x,Six,1"), ("a", 1, 2, "bad"), ("a", 0, 2, "x|y,One,1"),
+            ("a", 0, 2, "x,One,1"), ("d", 0, 1, "x,ONE,1"), ("e", 0, 1, "y,Two ,1"), ("f", 0, 0, "x,Nil,1"), ("e", 5, 1, "late")]
+    data = pa.table({"seq": range(len(feed)), **{
+        name: [row[i] for row in feed] for i, name in enumerate(("upload_id", "line_no", "n_lines", "line"))}})
+    empty = {t: spark.createDataFrame([], STORE_TABLES[t]) for t in STORE_TABLES}
+    for n_files in (2, 10):
+        out = _in_two(data, lambda s, o, c: catalog_uploads.run_catalog_upload_stream(
+            spark, s, Store(**empty), o, c, 1), n_files)
+        got = {tuple(r) for r in catalog_uploads.stream_results(spark, out).collect()}
+        assert got == {("b", True, None, 1), ("a", False, "Product One already exists.", 0), ("e", True, None, 1),
+                       ("d", False, "Product ONE already exists.", 0)}
+        assert {tuple(r) for r in spark.read.parquet(f"{out}/products").select("id", "name").collect()} == {(1, "one"), (2, "Two ")}
+        assert {tuple(r) for r in spark.read.parquet(f"{out}/categories").select("id", "name").collect()} == {(1, "x"), (2, "y")}
+
+
+@pytest.mark.parametrize("n_files", [2, 9])
+def test_live_orders_take_events_only_after_they_arrive(spark, n_files):
+    # Made-up orders and events; 0xaa... buys, 0xcc... delivers.
+    buyer, courier = "0x" + "aa" * 20, "0x" + "cc" * 20
+    at = lambda second: dt.datetime(2026, 1, 1, 0, 0, second, tzinfo=dt.timezone.utc)
+    order = lambda oid: {"oid": oid, "status0": "CREATED", "customer_email": "a@b.cd", "state0": "CREATED",
+                         "courier0": None, "cost": 5, "buyer": buyer}
+    event = lambda n, second, action, oid, address: {
+        "event_id": n, "ts": at(0), "received_at": at(second), "action": action, "raw_order_id": str(oid),
+        "actor_email": "a@b.cd", "address": address, "payer_balance": Decimal(9)}
+    events = [event(1, 0, "pay", 1, buyer), event(2, 1, "pay", 1, buyer), event(2, 2, "pay", 1, buyer),
+              event(3, 3, "pickup", 1, courier), event(4, 4, "deliver", 1, buyer), event(5, 5, "deliver", 1, buyer),
+              event(6, 6, "pay", 2, buyer), event(7, 8, "pay", 9, buyer), event(8, 8, "pay", "x", buyer)]
+    records = [(at(1), order(1), None), (at(7), order(2), None), (at(8), order(3), None)]
+    records += [(e["received_at"], None, e) for e in events]
+    records.sort(key=lambda r: (r[0], r[1] is None, r[2]["event_id"] if r[2] else 0))
+    schema = to_arrow_schema(order_events.LIVE_RECORDS)
+    data = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in records], schema)
+    out = _in_two(data, lambda s, o, c: order_events.run_live_order_stream(spark, s, o, c, 1), n_files)
+    outcomes = order_events.stream_outcomes(spark, out)
+    assert {tuple(r) for r in order_events.live_order_book(outcomes).collect()} == {
+        (1, "COMPLETE", "COMPLETE", courier, 3), (2, "CREATED", "CREATED", None, 0), (3, "CREATED", "CREATED", None, 0)}
+    errors = [(r.event_id, r.error) for r in outcomes.filter("action != 'order'").orderBy("event_id").collect()]
+    assert errors == [(1, "Invalid order id."), (2, None), (3, None), (4, None), (5, "Invalid order id."),
+                      (6, "Invalid order id."), (7, "Invalid order id."), (8, "Invalid order id.")]
