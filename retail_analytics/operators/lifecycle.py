@@ -14,22 +14,21 @@ Whether an event *could* be accepted apart from the order's state (right
 signer, enough balance, well-formed address, ...) is a property of the event
 alone.  So per order the accepted pay is the first eligible pay, the accepted
 pickup is the first eligible pickup after it, and the accepted delivery the
-first eligible delivery after that.  Those three positions are found with
-three grouped ``min`` aggregations (combined map-side, so an order with a
-huge number of events is never gathered in one task), each joined to the
-next.  The status and state any event saw then follow from its position
-relative to the three marks, and its error from the rules of its action.
-No per-order loop and no window over whole orders is needed.
+first eligible delivery after that.  Events, orders and escrows are dealt out by
+order id once; the three marks are minima over each order's events, taken where
+they lie.  The status and state any event saw then follow from its position
+relative to the marks, and its error from the rules of its action.  An order's
+events meet in one task, which sorts them on disk if need be.
 
 Events are ordered by ``(ts, event_id)``; rows sharing an ``event_id`` are
-copies and count once.  Events whose order id is missing or malformed are
-split off before any join on the order id, so they never pile up in one
-partition.
+copies and count once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_analytics.functions.identity import canonical_address, comparable_address, is_address
@@ -85,168 +84,120 @@ class Replay:
     """The replay of one event log against one store snapshot.
 
     ``marks`` holds ``oid, paid_at, picked_at, picked_by, delivered_at`` for
-    orders that moved; ``book`` is the starting order book.  ``outcomes``
-    (``event_id, order_id, action, error, status, state, courier`` per
-    event) is planned only when first used, since the replayed tables and
-    payouts need the marks alone.
+    orders that moved, written once as several tables may be derived from it.
+    ``outcomes`` has ``event_id, order_id, action, error, status, state, courier``
+    per event.  Both are planned only when first used.
     """
 
-    def __init__(self, marks: DataFrame, book: DataFrame, plan_outcomes):
-        self.marks = marks
-        self.book = book
-        self._plan_outcomes = plan_outcomes
-        self._outcomes = None
+    def __init__(self, events: DataFrame, store: Store):
+        self._events = events
+        self.book = order_book(store)
+
+    @cached_property
+    def marks(self) -> DataFrame:
+        # All events of an order carry the same marks, and they already lie together.
+        names = ["paid_at", "picked_at", "picked_by", "delivered_at"]
+        return materialize(
+            _with_marks(self._events, self.book, "inner")
+            .groupBy("oid").agg(*[F.max(c).alias(c) for c in names])
+            .filter(F.coalesce("paid_at", "picked_at", "delivered_at").isNotNull())
+        )
 
-    @property
+    @cached_property
     def outcomes(self) -> DataFrame:
-        if self._outcomes is None:
-            self._outcomes = self._plan_outcomes()
-        return self._outcomes
+        return _judged(_with_marks(self._events, self.book, "left"))
 
 
 def replay_order_events(events: DataFrame, store: Store) -> Replay:
     """Replay ``events`` (any mix of actions) against ``store``."""
-    columns = ["event_id", "ts", "action", "raw_order_id", "actor_email", "address", "payer_balance"]
+    return Replay(events, store)
+
+
+def _with_marks(events: DataFrame, book: DataFrame, how: str) -> DataFrame:
+    """Distinct events with their order's starting values and its three marks."""
     oid = parse_whole_number(F.col("raw_order_id"))
-    good_key = (
-        F.col("oid").isNotNull() & (F.col("oid") >= 0)
-        & ~((F.col("action") == PICKUP) & (F.col("oid") == 0))
-    )
-    book = order_book(store)
-    eligible = _eligibility(F.col("action"))
-    status0, state0 = F.col("status0"), F.col("state0")
-
-    # Copies of an event share its position, so the searches for the first
-    # accepted pay, pickup and delivery need no de-duplication.  Only events
-    # that could be accepted apart from the order's state are kept; that
-    # small set is written once and read by the three searches below.
-    action = F.col("action")
-    could_pass = (
-        ((action == PAY) & eligible[PAY] & (state0 == "CREATED"))
-        | ((action == PICKUP) & eligible[PICKUP] & (status0 == "CREATED") & state0.isin("CREATED", "PAID"))
-        | ((action == DELIVER) & eligible[DELIVER] & status0.isin("CREATED", "PENDING"))
+    good = oid.isNotNull() & (oid >= 0) & ~((F.col("action") == PICKUP) & (oid == 0))
+    columns = ["event_id", "ts", "action", "raw_order_id", "actor_email", "address", "payer_balance"]
+    # Events without a usable id get keys of their own, so they are spread over all tasks.
+    keyed = (
+        events.select(F.when(good, oid).otherwise(-1 - F.col("event_id")).alias("oid"), good.alias("good"), *columns)
+        .repartition("oid").dropDuplicates(["oid", "event_id"])
     )
-    eligible_events = materialize(
-        events.select(*columns)
-        .withColumn("oid", oid)
-        .filter(good_key & action.isin(PAY, PICKUP, DELIVER))
-        .join(book.select("oid", "status0", "state0", "cost", "buyer", "customer_email"), "oid")
-        .filter(could_pass)
-        .select("oid", "action", "address", "status0", "state0", F.struct("ts", "event_id").alias("pos"))
+    order = Window.partitionBy("oid")
+    eligible, pos = _eligibility(F.col("action")), F.struct("ts", "event_id")
+    status0, state0, paid_at, picked = (F.col(c) for c in ("status0", "state0", "paid_at", "picked"))
+    may_pick = (status0 == "CREATED") & ((state0 == "PAID") | (paid_at.isNotNull() & (pos > paid_at)))
+    # Either a courier had the order before the log, or one takes it during the log.
+    direct = (status0 == "PENDING") & ~F.coalesce(state0.isin("CREATED", "PAID"), F.lit(True))
+    may_deliver = direct | ((status0 == "CREATED") & picked.isNotNull() & (pos > picked["pos"]))
+    pickup = F.struct(pos.alias("pos"), canonical_address(F.col("address")).alias("courier"))
+    return (
+        keyed.join(book.withColumn("known", F.lit(True)), "oid", how)
+        .withColumn("paid_at", F.min(F.when(eligible[PAY] & (state0 == "CREATED"), pos)).over(order))
+        .withColumn("picked", F.min(F.when(eligible[PICKUP] & may_pick, pickup)).over(order))
+        .withColumn("delivered_at", F.min(F.when(eligible[DELIVER] & may_deliver, pos)).over(order))
+        .withColumn("picked_at", F.col("picked.pos")).withColumn("picked_by", F.col("picked.courier"))
     )
 
-    def candidates(kind: str) -> DataFrame:
-        return eligible_events.filter(F.col("action") == kind)
 
-    paid = (
-        candidates(PAY)
-        .groupBy("oid").agg(F.min("pos").alias("paid_at"))
+def _judged(events: DataFrame) -> DataFrame:
+    """Each event's error, and its order's values after it, by its place among the marks."""
+    known, pos, action = F.col("good") & F.col("known").isNotNull(), F.struct("ts", "event_id"), F.col("action")
+
+    def values_at(inclusive: bool) -> tuple[Column, Column, Column]:
+        def passed(mark: str) -> Column:
+            m = F.col(mark)
+            return m.isNotNull() & ((pos >= m) if inclusive else (pos > m))
+
+        status = (F.when(passed("delivered_at"), F.lit("COMPLETE"))
+                  .when(passed("picked_at"), F.lit("PENDING")).otherwise(F.col("status0")))
+        state = (F.when(passed("delivered_at"), F.lit("COMPLETE"))
+                 .when(passed("picked_at"), F.lit("PICKED_UP"))
+                 .when(passed("paid_at"), F.lit("PAID")).otherwise(F.col("state0")))
+        courier = F.when(passed("picked_at"), F.col("picked_by")).otherwise(F.col("courier0"))
+        return status, state, courier
+
+    st, sa, _ = values_at(inclusive=False)
+    status_after, state_after, courier_after = values_at(inclusive=True)
+    addr = F.col("address")
+    wrong_signer = ~F.coalesce(comparable_address(addr) == comparable_address(F.col("buyer")), F.lit(False))
+    pay_error = (
+        F.when(addr.isNull(), F.lit(INVALID_CREDENTIALS))
+        .when(F.coalesce(F.coalesce(F.col("payer_balance"), F.lit(0)) < F.col("cost"), F.lit(False)),
+              F.lit(INSUFFICIENT_FUNDS))
+        .when(~F.coalesce(sa == "CREATED", F.lit(False)), F.lit(ALREADY_PAID))
+        .when(wrong_signer, F.lit(WRONG_ACCOUNT))
     )
-    picked = (
-        candidates(PICKUP)
-        .join(paid, "oid", "left")
-        .filter((state0 == "PAID") | (F.col("paid_at").isNotNull() & (F.col("pos") > F.col("paid_at"))))
-        .groupBy("oid")
-        .agg(F.min(F.struct("pos", canonical_address(F.col("address")).alias("courier"))).alias("k"))
-        .select("oid", F.col("k.pos").alias("picked_at"), F.col("k.courier").alias("picked_by"))
+    pickup_error = (
+        F.when(~F.coalesce(st == "CREATED", F.lit(False)), F.lit(INVALID_ID))
+        .when(addr.isNull() | (addr == ""), F.lit(MISSING_ADDRESS))
+        .when(~is_address(addr), F.lit(INVALID_ADDRESS))
+        .when(~F.coalesce(sa == "PAID", F.lit(False)), F.lit(NOT_PAID))
     )
-    direct_delivery = (status0 == "PENDING") & ~F.coalesce(state0.isin("CREATED", "PAID"), F.lit(True))
-    delivered = (
-        candidates(DELIVER).filter((status0 == "CREATED") | direct_delivery)
-        .join(picked.select("oid", "picked_at"), "oid", "left")
-        .filter(direct_delivery | ((status0 == "CREATED") & F.col("picked_at").isNotNull()
-                                   & (F.col("pos") > F.col("picked_at"))))
-        .groupBy("oid").agg(F.min("pos").alias("delivered_at"))
+    deliver_error = (
+        F.when(~F.coalesce(F.col("actor_email") == F.col("customer_email"), F.lit(False))
+               | ~F.coalesce(st == "PENDING", F.lit(False)), F.lit(INVALID_ID))
+        .when(addr.isNull(), F.lit(INVALID_CREDENTIALS))
+        .when(wrong_signer, F.lit(WRONG_ACCOUNT))
+        .when(F.coalesce(sa == "CREATED", F.lit(False)), F.lit(NOT_PAID))
+        .when(F.coalesce(sa == "PAID", F.lit(False)), F.lit(NOT_PICKED_UP))
     )
-    marks = (
-        paid.select("oid", "paid_at", F.lit(None).alias("picked_at"), F.lit(None).cast("string").alias("picked_by"),
-                    F.lit(None).alias("delivered_at"))
-        .unionByName(picked.select("oid", F.lit(None).alias("paid_at"), "picked_at", "picked_by",
-                                   F.lit(None).alias("delivered_at")), allowMissingColumns=False)
-        .unionByName(delivered.select("oid", F.lit(None).alias("paid_at"), F.lit(None).alias("picked_at"),
-                                      F.lit(None).cast("string").alias("picked_by"), "delivered_at"))
-        .groupBy("oid")
-        .agg(F.min("paid_at").alias("paid_at"), F.min("picked_at").alias("picked_at"),
-             F.min("picked_by").alias("picked_by"), F.min("delivered_at").alias("delivered_at"))
+    error = (
+        F.when(F.col("raw_order_id").isNull(), F.lit(MISSING_ID))
+        .when(~known, F.lit(INVALID_ID))
+        .when(action == PAY, pay_error)
+        .when(action == PICKUP, pickup_error)
+        .when(action == DELIVER, deliver_error)
+    )
+    return events.select(
+        "event_id",
+        F.when(known, F.col("oid")).alias("order_id"),
+        "action",
+        error.alias("error"),
+        F.when(known, status_after).alias("status"),
+        F.when(known, state_after).alias("state"),
+        F.when(known, courier_after).alias("courier"),
     )
-
-    def plan_outcomes() -> DataFrame:
-        keyed = distinct_events(events).select(*columns).withColumn("oid", oid)
-        bad = keyed.filter(~good_key).select(
-            "event_id",
-            F.lit(None).cast("bigint").alias("order_id"),
-            "action",
-            F.when(F.col("raw_order_id").isNull(), F.lit(MISSING_ID)).otherwise(F.lit(INVALID_ID)).alias("error"),
-            F.lit(None).cast("string").alias("status"),
-            F.lit(None).cast("string").alias("state"),
-            F.lit(None).cast("string").alias("courier"),
-        )
-        judged = (
-            keyed.filter(good_key)
-            .join(book.withColumn("known", F.lit(True)), "oid", "left")
-            .withColumn("pos", F.struct("ts", "event_id"))
-            .join(marks, "oid", "left")
-        )
-        known = F.col("known").isNotNull()
-        pos = F.col("pos")
-
-        def values_at(inclusive: bool) -> tuple[Column, Column, Column]:
-            def passed(mark: str) -> Column:
-                m = F.col(mark)
-                return m.isNotNull() & ((pos >= m) if inclusive else (pos > m))
-
-            status = (F.when(passed("delivered_at"), F.lit("COMPLETE"))
-                      .when(passed("picked_at"), F.lit("PENDING")).otherwise(status0))
-            state = (F.when(passed("delivered_at"), F.lit("COMPLETE"))
-                     .when(passed("picked_at"), F.lit("PICKED_UP"))
-                     .when(passed("paid_at"), F.lit("PAID")).otherwise(state0))
-            courier = F.when(passed("picked_at"), F.col("picked_by")).otherwise(F.col("courier0"))
-            return status, state, courier
-
-        st, sa, _ = values_at(inclusive=False)
-        status_after, state_after, courier_after = values_at(inclusive=True)
-        addr = F.col("address")
-        wrong_signer = ~F.coalesce(comparable_address(addr) == comparable_address(F.col("buyer")), F.lit(False))
-        action = F.col("action")
-        pay_error = (
-            F.when(addr.isNull(), F.lit(INVALID_CREDENTIALS))
-            .when(F.coalesce(F.coalesce(F.col("payer_balance"), F.lit(0)) < F.col("cost"), F.lit(False)),
-                  F.lit(INSUFFICIENT_FUNDS))
-            .when(~F.coalesce(sa == "CREATED", F.lit(False)), F.lit(ALREADY_PAID))
-            .when(wrong_signer, F.lit(WRONG_ACCOUNT))
-        )
-        pickup_error = (
-            F.when(~F.coalesce(st == "CREATED", F.lit(False)), F.lit(INVALID_ID))
-            .when(addr.isNull() | (addr == ""), F.lit(MISSING_ADDRESS))
-            .when(~is_address(addr), F.lit(INVALID_ADDRESS))
-            .when(~F.coalesce(sa == "PAID", F.lit(False)), F.lit(NOT_PAID))
-        )
-        deliver_error = (
-            F.when(~F.coalesce(F.col("actor_email") == F.col("customer_email"), F.lit(False))
-                   | ~F.coalesce(st == "PENDING", F.lit(False)), F.lit(INVALID_ID))
-            .when(addr.isNull(), F.lit(INVALID_CREDENTIALS))
-            .when(wrong_signer, F.lit(WRONG_ACCOUNT))
-            .when(F.coalesce(sa == "CREATED", F.lit(False)), F.lit(NOT_PAID))
-            .when(F.coalesce(sa == "PAID", F.lit(False)), F.lit(NOT_PICKED_UP))
-        )
-        error = (
-            F.when(~known, F.lit(INVALID_ID))
-            .when(action == PAY, pay_error)
-            .when(action == PICKUP, pickup_error)
-            .when(action == DELIVER, deliver_error)
-        )
-        good = judged.select(
-            "event_id",
-            F.when(known, F.col("oid")).alias("order_id"),
-            "action",
-            error.alias("error"),
-            F.when(known, status_after).alias("status"),
-            F.when(known, state_after).alias("state"),
-            F.when(known, courier_after).alias("courier"),
-        )
-        return good.unionByName(bad)
-
-    return Replay(marks, book, plan_outcomes)
 
 
 def replayed_store_orders(store: Store, replay: Replay) -> DataFrame:
@@ -406,8 +357,6 @@ def earlier_max(df: DataFrame, key: str, order: list[str], value: str, name: str
     row per key and partition) carry the running maximum across partitions.
     The partitioned rows are written once so both passes see the same split.
     """
-    from pyspark.sql import Window
-
     parts = materialize(
         df.repartitionByRange(key, *order).withColumn("_part", F.spark_partition_id())
     )
