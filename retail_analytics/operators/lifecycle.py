@@ -275,7 +275,8 @@ def delivery_queue_after_replay(store: Store, replay: Replay) -> DataFrame:
     )
 
 
-def _as_utc(stored: Column) -> Column:
+def stored_as_utc(stored: Column) -> Column:
+    """A stored time without zone, read as UTC."""
     return F.concat(stored.cast("string"), F.lit("Z")).cast("timestamp")
 
 
@@ -294,7 +295,7 @@ def _waiting_orders(events: DataFrame, store: Store, replay: Replay) -> DataFram
 
 def stale_orders(events: DataFrame, store: Store, replay: Replay) -> DataFrame:
     """Orders that have waited for a courier for more than 30 days, paid or not."""
-    days, overdue = _whole_days(_as_utc(F.col("timestamp")), F.col("now"))
+    days, overdue = _whole_days(stored_as_utc(F.col("timestamp")), F.col("now"))
     escrows = replayed_escrows(store, replay).select("order_id", "state")
     return _waiting_orders(events, store, replay).filter(overdue).join(escrows, "order_id", "left").select(
         "order_id", "customer_email", "timestamp",
@@ -312,7 +313,7 @@ def refund_candidates(events: DataFrame, store: Store, replay: Replay) -> DataFr
     days, overdue = _whole_days(F.col("paid_at"), F.col("now"))
     return (
         _waiting_orders(events, store, replay).join(escrows, "order_id").join(paid, "order_id", "left")
-        .withColumn("paid_at", F.coalesce("paid_ts", _as_utc(F.col("timestamp"))))
+        .withColumn("paid_at", F.coalesce("paid_ts", stored_as_utc(F.col("timestamp"))))
         .filter(overdue)
         .select("order_id", "buyer", "cost", "paid_at", days.alias("waiting_days"))
     )

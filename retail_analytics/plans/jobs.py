@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_analytics import load_store
-from retail_analytics.operators import catalog, history, lifecycle, reports, search
+from retail_analytics.operators import baskets, catalog, history, lifecycle, merging, reports, search
 from retail_analytics.operators import users as user_ops
 from retail_analytics.operators.intake import Intake
 from retail_analytics.schemas import ORDER_STATUSES
@@ -101,6 +101,30 @@ def store_table_write(spark: SparkSession, source: str) -> DataFrame:
     return spark.createDataFrame(rows, "table string, n_rows bigint, same boolean")
 
 
+def catalog_merge_job(spark: SparkSession, source: str) -> DataFrame:
+    """Merge products and categories stored more than once under one name.
+
+    Writes the four tables that change as complete new ones, and reports every removed
+    id with what had pointed at it.
+    """
+    out = new_run_dir(spark, "catalog_merge_job")
+    store = load_store(spark, source)
+    products = materialize(merging.replaced_ids(store.products))
+    categories = materialize(merging.replaced_ids(store.categories))
+    merged = merging.merge_catalog(store, products, categories)
+    for table in ("products", "categories", "product_categories", "order_lines"):
+        write_store_table(getattr(merged, table), out, table)
+    return write_snapshot(merging.merge_report(store, products, categories), f"{out}/merged")
+
+
+def recommendation_job(spark: SparkSession, source: str) -> DataFrame:
+    """Up to five products for every customer, by what is bought together."""
+    out = new_run_dir(spark, "recommendation_job")
+    store = load_store(spark, source)
+    together = write_snapshot(baskets.products_bought_together(store), f"{out}/bought_together")
+    return write_snapshot(baskets.recommendations(store, together), f"{out}/recommendations")
+
+
 def replay_outputs(events: DataFrame, store: Store, out: str) -> tuple[DataFrame, Store]:
     """Replay ``events`` on ``store``; write outcomes, both new snapshots and payouts."""
     replay = lifecycle.replay_order_events(events, store)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_analytics import load_store
-from retail_analytics.operators import lifecycle, reports
+from retail_analytics.operators import lifecycle, reports, waiting
+from retail_analytics.session import new_run_dir
+from retail_analytics.sources.snapshots import write_snapshot
 from retail_analytics.sources.tables import read_table
 
 
@@ -117,3 +119,18 @@ def courier_workload(spark: SparkSession, source: str) -> DataFrame:
     """Orders in transit and delivered per courier after the event log."""
     store, replay = _replay(spark, source)
     return lifecycle.courier_workload(store, replay)
+
+
+def fulfilment_times(spark: SparkSession, source: str) -> DataFrame:
+    """How long orders wait for payment, pickup and delivery, per month."""
+    return waiting.fulfilment_times(*_replay(spark, source))
+
+
+def order_backlog(spark: SparkSession, source: str) -> DataFrame:
+    """How many orders waited for a courier, per day, with each day's peak.
+
+    The number after every change is written beside it as ``changes``.
+    """
+    out = new_run_dir(spark, "order_backlog")
+    changes = write_snapshot(waiting.waiting_changes(*_replay(spark, source)), f"{out}/changes")
+    return waiting.order_backlog(changes)

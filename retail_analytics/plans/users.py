@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_analytics import load_store
+from retail_analytics.operators import accounts
 from retail_analytics.operators import users as ops
 from retail_analytics.session import new_run_dir
 from retail_analytics.sources.snapshots import write_snapshot
@@ -63,3 +65,8 @@ def user_deletion_job(spark: SparkSession, source: str) -> DataFrame:
     )
     write_snapshot(ops.remaining_users(users, verdicts), f"{out}/users")
     return verdicts
+
+
+def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of customer accounts tied together by shared wallets."""
+    return accounts.linked_accounts(read_table(spark, source, "order_events"), load_store(spark, source))
