@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_analytics import load_store
-from retail_analytics.operators import catalog
+from retail_analytics.operators import catalog, name_matching
 from retail_analytics.session import new_run_dir
 from retail_analytics.sources.snapshots import materialize, write_snapshot
 from retail_analytics.sources.tables import read_table
@@ -115,3 +115,9 @@ def catalog_upload_job(spark: SparkSession, source: str) -> DataFrame:
         F.when(F.col("accepted"), F.col("n_lines")).otherwise(F.lit(0)).cast("bigint").alias("n_added"),
     )
     return write_snapshot(verdicts, f"{out}/verdicts")
+
+
+def uploaded_name_search(spark: SparkSession, source: str) -> DataFrame:
+    """For every uploaded product name the stored products whose names contain it."""
+    return name_matching.names_containing(
+        name_matching.uploaded_names(_lines(spark, source)), read_table(spark, source, "products"))
