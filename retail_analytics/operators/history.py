@@ -35,7 +35,7 @@ def order_history(store: Store, email: str | None = None) -> DataFrame:
         F.min_by("quantity", "id").alias("quantity")
     )
     products = store.products.select(F.col("id").alias("product_id"), "name", "price")
-    names = category_names_per_product(store)
+    names = category_names_per_product(store, None if email is None else first_quantity.select("product_id"))
     entries = (
         first_quantity.join(products, "product_id")
         .join(names, "product_id", "left")

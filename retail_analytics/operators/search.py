@@ -23,16 +23,20 @@ def contains_folded(col: Column, text: str) -> Column:
     return fold(col).contains(fold(F.lit(text)))
 
 
-def category_names_per_product(store: Store) -> DataFrame:
+def category_names_per_product(store: Store, products: DataFrame | None = None) -> DataFrame:
     """``product_id, categories``: distinct linked names, sorted by code point.
 
+    ``products`` (``product_id``) limits the work to the products that are asked for.
+
     The set per product is bounded by the number of distinct category names,
     and ``collect_set`` is merged partially on each task before the shuffle.
     """
     categories = store.categories.select(F.col("id").alias("category_id"), "name")
+    links = store.product_categories.select("product_id", "category_id")
+    if products is not None:
+        links = links.join(products, "product_id", "left_semi")
     return (
-        store.product_categories.select("product_id", "category_id")
-        .join(categories, "category_id")
+        links.join(categories, "category_id")
         .groupBy("product_id")
         .agg(F.array_sort(F.collect_set("name")).alias("categories"))
     )
@@ -41,7 +45,8 @@ def category_names_per_product(store: Store) -> DataFrame:
 def product_documents(store: Store, products: DataFrame | None = None) -> DataFrame:
     """Every product (or every row of ``products``) with its category names."""
     base = (products if products is not None else store.products).select("id", "name", "price")
-    names = category_names_per_product(store).withColumnRenamed("product_id", "id")
+    wanted = None if products is None else products.select(F.col("id").alias("product_id"))
+    names = category_names_per_product(store, wanted).withColumnRenamed("product_id", "id")
     return base.join(names, "id", "left").select(
         "id", "name", "price",
         F.coalesce(F.col("categories"), F.array().cast(CATEGORY_NAMES)).alias("categories"),
@@ -96,7 +101,8 @@ def matching_categories(store: Store, name: str | None = None, category: str | N
 
 def search_products(store: Store, name: str | None = None, category: str | None = None) -> DataFrame:
     """Matching products as product documents (all their categories listed)."""
-    return product_documents(store, matching_products(store, name, category))
+    given = name is not None or category is not None
+    return product_documents(store, matching_products(store, name, category) if given else None)
 
 
 def search_categories(store: Store, name: str | None = None, category: str | None = None) -> DataFrame:

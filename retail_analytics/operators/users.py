@@ -84,29 +84,29 @@ def deletion_verdicts(deletions: DataFrame, users: DataFrame) -> DataFrame:
     """``request_id, email, user_id, error`` per deletion request.
 
     Requests for one folded email, in ``request_id`` order, remove that
-    email's users in ``id`` order; requests left over are unknown.  Only
-    users whose email is named by a request are ranked.
+    email's users in ``id`` order; requests left over are unknown.  An email's first
+    request takes its first user, which needs no order.  Only emails with several
+    requests and several users are ranked.
     """
     requests = deletions.select("request_id", "email", fold(F.col("email")).alias("folded"))
-    named = requests.select("folded").distinct()
-    holders = users.select(F.col("id").alias("user_id"), fold(F.col("email")).alias("folded")).join(
-        named, "folded", "left_semi"
-    )
-    # Requests (side 0) and the users holding their emails (side 1) are
-    # numbered in one distributed sort; k is the rank within (email, side).
+    asked = requests.groupBy("folded").agg(F.min("request_id").alias("first_request"), F.count(F.lit(1)).alias("n_requests"))
+    holders = users.select(F.col("id").alias("user_id"), fold(F.col("email")).alias("folded"))
+    held = holders.groupBy("folded").agg(F.min("user_id").alias("first_user"), F.count(F.lit(1)).alias("n_users"))
+    emails = asked.join(held, "folded", "left")
+    several = emails.filter((F.col("n_requests") > 1) & (F.col("n_users") > 1)).select("folded")
+    # Requests (side 0) and users (side 1) are numbered in one distributed sort; k is the
+    # rank within (email, side).
     both = requests.select("folded", F.lit(0).alias("side"), F.col("request_id").alias("key")).unionByName(
         holders.select("folded", F.lit(1).alias("side"), F.col("user_id").alias("key"))
-    )
+    ).join(several, "folded", "left_semi")
     ranked = rank_within(both, ["folded", "side"], ["key"], "k")
-    ranked_requests = ranked.filter(F.col("side") == 0).select("folded", "k", F.col("key").alias("request_id"))
-    ranked_users = ranked.filter(F.col("side") == 1).select("folded", "k", F.col("key").alias("user_id"))
+    side = lambda number, name: ranked.filter(F.col("side") == number).select("folded", "k", F.col("key").alias(name))
+    later = side(0, "request_id").join(side(1, "later_user"), ["folded", "k"]).select("request_id", "later_user")
+    first = F.when(F.col("request_id") == F.col("first_request"), F.col("first_user"))
     return (
-        requests.join(ranked_requests, ["folded", "request_id"])
-        .join(ranked_users, ["folded", "k"], "left")
-        .select(
-            "request_id", "email", "user_id",
-            F.when(F.col("user_id").isNull(), F.lit(UNKNOWN_USER)).alias("error"),
-        )
+        requests.join(emails, "folded").join(later, "request_id", "left")
+        .withColumn("user_id", F.coalesce(first, "later_user"))
+        .select("request_id", "email", "user_id", F.when(F.col("user_id").isNull(), F.lit(UNKNOWN_USER)).alias("error"))
     )
 
 

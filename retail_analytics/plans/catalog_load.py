@@ -9,7 +9,7 @@ from retail_analytics import load_store
 from retail_analytics.operators import catalog, name_matching
 from retail_analytics.session import new_run_dir
 from retail_analytics.sources.snapshots import materialize, write_snapshot
-from retail_analytics.sources.tables import read_table
+from retail_analytics.sources.tables import read_table, write_extended
 
 
 def _lines(spark: SparkSession, source: str) -> DataFrame:
@@ -93,9 +93,9 @@ def catalog_upload_serial(spark: SparkSession, source: str) -> DataFrame:
 def catalog_upload_job(spark: SparkSession, source: str) -> DataFrame:
     """Load a batch of uploads and write products, categories, links, verdicts.
 
-    Everything goes to a new run folder: ``verdicts``, ``new_products`` and
-    ``new_links`` (rows to append to the store) and ``categories`` (the whole
-    upserted table).  Rejected uploads contribute nothing.  Each output is
+    Everything goes to a new run folder: ``verdicts``, ``new_products``,
+    ``new_links`` and ``categories`` (the whole upserted table), and under ``store``
+    the three tables with old and new rows.  Rejected uploads contribute nothing.  Each output is
     written once and the next step reads the written copy.
     """
     store = load_store(spark, source)
@@ -106,10 +106,12 @@ def catalog_upload_job(spark: SparkSession, source: str) -> DataFrame:
     new_products = write_snapshot(catalog.load_products(accepted, store.products), f"{out}/new_products")
     mentions = materialize(catalog.explode_categories(accepted))
     categories = write_snapshot(catalog.upsert_categories(mentions, store.categories), f"{out}/categories")
-    write_snapshot(
+    new_links = write_snapshot(
         catalog.link_product_categories(mentions, new_products, categories, store.product_categories),
         f"{out}/new_links",
     )
+    added = categories.join(store.categories.select("id"), "id", "left_anti")
+    write_extended(store, f"{out}/store", products=new_products, categories=added, product_categories=new_links)
     verdicts = judged.select(
         "upload_id", "n_lines", "error",
         F.when(F.col("accepted"), F.col("n_lines")).otherwise(F.lit(0)).cast("bigint").alias("n_added"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_analytics.schemas import ALL_TABLES
+from retail_analytics.store import Store
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -87,3 +88,12 @@ def write_store_table(
         rows.write.mode(mode).jdbc(target, table, properties=dict(jdbc_properties or {}))
     else:
         rows.write.mode(mode).parquet(f"{target.rstrip('/')}/{table}.parquet")
+
+
+def write_extended(store: Store, target: str, **new_rows: DataFrame) -> None:
+    """Write each named table of ``store`` to ``target`` with its old and new rows.
+
+    The tables being read are left as they are; ``target`` can be opened as a store.
+    """
+    for table, rows in new_rows.items():
+        write_store_table(getattr(store, table).unionByName(conform(rows, table)), target, table)

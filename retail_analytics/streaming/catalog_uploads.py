@@ -29,9 +29,8 @@ from retail_analytics.schemas import CATALOG_FEED
 from retail_analytics.sources.snapshots import materialize
 from retail_analytics.store import Store
 from retail_analytics.streaming.common import (
-    Lookup, batch_path, read_batches, read_earlier, read_stream, run_available, write_batch,
+    Lookup, batch_path, last_counters, read_batches, read_earlier, read_stream, run_available, write_batch,
 )
-from retail_analytics.streaming.order_requests import last_counters
 
 COMPLETED = "upload_id string, completed_at long, line_no long, line string"
 WAITING = "line_nos array<long>, lines array<string>, n_lines long, complete boolean"

@@ -1,44 +1,25 @@
 """Order intake as a stream.
 
 Request ids already seen are dropped by Spark's streaming de-duplication.
-Each micro-batch runs the batch intake against the stored catalog; new order
-and line ids continue from counters that the previous batch wrote next to its
-output, so ids equal those of one batch run over the whole input when
-requests arrive in ``request_id`` order.
+Each micro-batch judges its requests against the stored catalog and writes them
+once, with the items of accepted ones.  New orders, lines and escrows are numbered
+by request id when they are published, so their ids equal those of one batch run
+over the whole input, in whatever order and batches requests arrive.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from retail_analytics.operators.ids import max_id
 from retail_analytics.operators.intake import Intake
 from retail_analytics.schemas import ORDER_REQUESTS
 from retail_analytics.sources.snapshots import materialize
 from retail_analytics.store import Store
-from retail_analytics.streaming.common import read_batches, read_stream, read_written, run_available, write_batch
+from retail_analytics.streaming.common import read_stream, run_available, write_batch
 
-RESULTS = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("error", T.StringType()),
-    T.StructField("price", T.DecimalType(18, 2)),
-    T.StructField("order_id", T.LongType()),
-    T.StructField("cost", T.LongType()),
-])
-
-
-def last_counters(spark: SparkSession, root: str, batch_id: int, names: list[str]) -> dict | None:
-    """Counters written by the latest batch before ``batch_id``, if any."""
-    counters = read_written(spark, root)
-    if counters is None:
-        return None
-    row = (
-        counters.filter(F.col("batch_id") < batch_id)
-        .orderBy(F.col("batch_id").desc()).limit(1).first()
-    )
-    return None if row is None else {n: row[n] for n in names}
+JUDGED = "request_id bigint, customer_email string, ts timestamp_ntz, error string, buyer string, price decimal(18,2)"
+ITEMS = "request_id bigint, pos int, product_id bigint, quantity bigint"
 
 
 def run_order_request_stream(
@@ -51,36 +32,31 @@ def run_order_request_stream(
 ) -> None:
     """Process every request file available under ``requests_path``.
 
-    Writes per batch: ``results`` (every request with its error or order),
-    ``orders``, ``lines`` and ``escrows`` (rows to append to the store) and
-    ``counters`` (the largest order and line ids assigned so far).
+    Writes per batch: ``requests`` (each with its error or total) and ``items``
+    (those of accepted requests).
     """
     requests = read_stream(spark, requests_path, ORDER_REQUESTS, max_files_per_trigger).dropDuplicates(
         ["request_id"]
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        counters = last_counters(spark, f"{out}/counters", batch_id, ["orders", "lines"]) or {
-            "orders": max_id(store.store_orders), "lines": max_id(store.order_lines),
-        }
-        frozen = materialize(batch)
-        intake = Intake(frozen, store, order_id_base=counters["orders"], line_id_base=counters["lines"],
-                        materialized=True)
-        write_batch(intake.results(), f"{out}/results", batch_id)
-        write_batch(intake.headers().drop("buyer"), f"{out}/orders", batch_id)
-        write_batch(intake.lines(), f"{out}/lines", batch_id)
-        write_batch(intake.escrows(), f"{out}/escrows", batch_id)
-        orders = spark.read.parquet(f"{out}/orders/batch_id={batch_id:012d}")
-        lines = spark.read.parquet(f"{out}/lines/batch_id={batch_id:012d}")
-        new = {
-            "orders": max(counters["orders"], max_id(orders)),
-            "lines": max(counters["lines"], max_id(lines)),
-        }
-        write_batch(spark.createDataFrame([(new["orders"], new["lines"])], "orders bigint, lines bigint"),
-                    f"{out}/counters", batch_id)
+        intake = Intake(materialize(batch), store, materialized=True)
+        judged = materialize(intake.summary)
+        accepted = judged.filter(F.col("error").isNull()).select("request_id")
+        items = intake.validated.filter(F.col("pos").isNotNull()).join(accepted, "request_id", "left_semi")
+        write_batch(items.select("request_id", "pos", "product_id", "quantity"), f"{out}/items", batch_id)
+        write_batch(judged, f"{out}/requests", batch_id)
 
     run_available(requests.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
 
 
-def stream_results(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/results", RESULTS)
+def published_intake(spark: SparkSession, out: str, store: Store) -> Intake:
+    """New orders, lines, escrows and results of every request processed so far."""
+    return Intake.of_judged(
+        spark.read.schema(JUDGED).parquet(f"{out}/requests"), spark.read.schema(ITEMS).parquet(f"{out}/items"), store
+    )
+
+
+def stream_results(spark: SparkSession, out: str, store: Store) -> DataFrame:
+    """One row per request processed so far: its error, or its order's id and cost."""
+    return published_intake(spark, out, store).results()

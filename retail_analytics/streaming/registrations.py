@@ -24,8 +24,7 @@ from retail_analytics.operators import users as rules
 from retail_analytics.operators.ids import max_id, with_new_ids
 from retail_analytics.schemas import REGISTRATIONS
 from retail_analytics.sources.snapshots import materialize
-from retail_analytics.streaming.common import read_batches, read_stream, run_available, write_batch, write_once
-from retail_analytics.streaming.order_requests import last_counters
+from retail_analytics.streaming.common import last_counters, read_batches, read_stream, run_available, write_batch, write_once
 
 JUDGED = "request_id long, forename string, surname string, email string, role string, error string"
 RESULTS = T.StructType([

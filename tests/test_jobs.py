@@ -17,6 +17,12 @@ def latest_run(spark, job):
     return "file://" + runs[-1] if not runs[-1].startswith("file:") else runs[-1]
 
 
+def assert_extended(spark, source, out, table, new):
+    """The written table holds exactly the stored rows and the new ones."""
+    stored, written = read_table(spark, source, table), read_table(spark, f"{out}/store", table)
+    assert jobs.same_rows(written, stored.unionByName(new.select(*stored.columns)))
+
+
 def test_catalog_job_writes_only_accepted_uploads(spark, small):
     verdicts = catalog_load.catalog_upload_job(spark, small)
     out = latest_run(spark, "catalog_upload_job")
@@ -27,7 +33,11 @@ def test_catalog_job_writes_only_accepted_uploads(spark, small):
     rejected = verdicts.filter(F.col("error").isNotNull()).select("upload_id")
     assert products.join(rejected, "upload_id", "left_semi").count() == 0
     assert links.join(rejected, "upload_id", "left_semi").count() == 0
+    for table, new in (("products", products), ("product_categories", links)):
+        assert_extended(spark, small, out, table, new)
     stored = read_table(spark, small, "categories")
+    assert {tuple(r) for r in read_table(spark, f"{out}/store", "categories").collect()} == {
+        tuple(r) for r in spark.read.parquet(f"{out}/categories").select("id", "name").collect()}
     assert stored.join(spark.read.parquet(f"{out}/categories"), ["id", "name"], "left_anti").count() == 0
 
 
@@ -40,6 +50,8 @@ def test_intake_job_creates_orders_only_for_accepted_requests(spark, small):
     assert orders.count() == accepted.count() == escrows.count()
     assert results.filter(F.col("error").isNotNull() & F.col("order_id").isNotNull()).count() == 0
     lines = spark.read.parquet(f"{out}/new_lines")
+    for table, new in (("store_orders", orders), ("order_lines", lines), ("escrows", escrows)):
+        assert_extended(spark, small, out, table, new)
     assert lines.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_anti").count() == 0
 
 

@@ -22,8 +22,7 @@ from tests import lifecycle_reference as ref
 from tests.test_properties import reference_price
 
 
-ARRIVAL = {"order_events": ["received_at", "event_id"], "order_requests": ["request_id"],
-           "registrations": ["request_id"], "catalog_feed": ["seq"]}
+ARRIVAL = {"order_events": ["received_at", "event_id"], "registrations": ["request_id"], "catalog_feed": ["seq"]}
 
 
 def _two_phase(source, table, run, n_files=5):
@@ -86,13 +85,17 @@ def test_report_stream_equals_report_on_streamed_statuses(spark, small):
     assert got == want
 
 
-def test_request_stream_equals_batch_intake(spark, small):
-    store = load_store(spark, small)
-    out = _two_phase(small, "order_requests",
-                     lambda s, o, c: order_requests.run_order_request_stream(spark, s, store, o, c, 1))
-    got = {tuple(r) for r in order_requests.stream_results(spark, out).collect()}
-    want = {tuple(r) for r in intake.Intake(read_table(spark, small, "order_requests"), store).results().collect()}
-    assert got == want
+@pytest.mark.parametrize("folder,n_files", [("small", 5), ("odd", 3)])
+def test_request_stream_equals_batch_intake(spark, request, folder, n_files):
+    source = request.getfixturevalue(folder)
+    store = load_store(spark, source)
+    requests = pq.read_table(os.path.join(source, "order_requests.parquet"))
+    out = _in_two(requests, lambda s, o, c: order_requests.run_order_request_stream(spark, s, store, o, c, 1), n_files)
+    streamed, batch = order_requests.published_intake(spark, out, store), intake.Intake(read_table(spark, source, "order_requests"), store)
+    rows = lambda df: {tuple(r) for r in df.collect()}
+    assert rows(streamed.results()) == rows(batch.results())
+    assert rows(streamed.lines()) == rows(batch.lines())
+    assert rows(streamed.escrows()) == rows(batch.escrows())
 
 
 def test_registration_stream_equals_batch(spark, small):
