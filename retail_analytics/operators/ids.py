@@ -70,22 +70,18 @@ def max_id(df: DataFrame, col: str = "id") -> int:
     return int(row["m"]) if row is not None and row["m"] is not None else 0
 
 
-def rank_within(
-    df: DataFrame, group: list[str], order: list[Column | str], name: str = "rank"
-) -> DataFrame:
-    """Add ``name``: the 1-based rank of each row within its ``group`` by ``order``.
+def running_sum(df: DataFrame, key: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: per ``key``, the sum of ``value`` up to and including each row in
+    ``order``, which must be unique within a key.
 
-    Unlike a window partitioned by the group, a hot group is spread over many
-    tasks: rows are numbered globally by (group, order) and each group's first
-    number, found by an aggregation, is subtracted.
+    Rows are dealt out by ranges of key and order, so a key that holds many rows spans
+    several tasks.  Each task sums up its own rows; one total per key and task carries
+    the sums on.
     """
-    numbered = with_ordinal(df, [*group, *order], "_rank_global")
-    keys = [f"_rank_key{i}" for i in range(len(group))]
-    firsts = numbered.groupBy(*[F.col(g).alias(k) for g, k in zip(group, keys)]).agg(
-        F.min("_rank_global").alias("_rank_first")
-    )
-    cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)]
-    return numbered.join(firsts, on=cond).select(
-        *df.columns,
-        (F.col("_rank_global") - F.col("_rank_first") + 1).cast("bigint").alias(name),
-    )
+    parts = materialize(df.repartitionByRange(*key, *order).withColumn("_part", F.spark_partition_id()))
+    totals = parts.groupBy(*key, "_part").agg(F.sum(value).alias("_total"))
+    before = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(*key, "_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carried"))
+    within = Window.partitionBy(*key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return parts.withColumn("_within", F.sum(value).over(within)).join(carried, [*key, "_part"]).select(
+        *df.columns, (F.col("_within") + F.col("_carried")).alias(name))

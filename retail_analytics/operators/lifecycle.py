@@ -319,6 +319,31 @@ def refund_candidates(events: DataFrame, store: Store, replay: Replay) -> DataFr
     )
 
 
+def late_event_corrections(events: DataFrame, store: Store) -> DataFrame:
+    """Orders that end differently when events are applied in order of arrival, as a live
+    stream does, than in the order in which they happened."""
+    live = replay_order_events(events.withColumn("ts", F.col("received_at")), store)
+    right = replay_order_events(events, store)
+
+    def after(replay: Replay, prefix: str) -> DataFrame:
+        marks = replay.marks.withColumnRenamed("oid", "order_id")
+        picked, delivered = F.col("picked_at").isNotNull(), F.col("delivered_at").isNotNull()
+        return marks.select(
+            "order_id",
+            F.when(delivered, "COMPLETE").when(picked, "PENDING").alias(f"{prefix}status"),
+            F.when(delivered, "COMPLETE").when(picked, "PICKED_UP").when(F.col("paid_at").isNotNull(), "PAID").alias(f"{prefix}state"),
+            F.when(picked, F.col("picked_by")).alias(f"{prefix}courier"),
+        )
+
+    book = right.book.select(F.col("oid").alias("order_id"), "status0", "state0", "courier0")
+    names = ["status", "state", "courier"]
+    # What an order has not been given by the log is as stored.
+    both = after(live, "live_").join(after(right, ""), "order_id", "full").join(book, "order_id").select(
+        "order_id", *[F.coalesce(p + n, n + "0").alias(p + n) for p in ("live_", "") for n in names])
+    same = [F.col("live_" + n).eqNullSafe(F.col(n)) for n in names]
+    return both.filter(~(same[0] & same[1] & same[2]))
+
+
 def late_order_events(events: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
     """Events that arrived more than ``lateness_seconds`` after they happened.
 

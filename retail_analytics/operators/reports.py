@@ -106,6 +106,34 @@ FROM monthly m LEFT JOIN monthly b ON b.category = m.category AND b.month = m.mo
 """
 
 
+def customer_retention(store: Store) -> DataFrame:
+    """How many customers of each month's newcomers order again in later months.
+
+    Orders are reduced to one row per customer and month first, so one customer with very
+    many orders is summed up where they lie.
+    """
+    months = store.store_orders.groupBy(
+        F.lower("customer_email").alias("customer"), F.trunc("timestamp", "month").alias("month")
+    ).agg(F.sum("price").alias("spent"))
+    first = F.min("month").over(Window.partitionBy("customer"))
+    later = F.months_between("month", "cohort").cast("int")
+    per_month = months.withColumn("cohort", first).groupBy("cohort", later.alias("months_later")).agg(
+        F.count(F.lit(1)).alias("n_customers"), F.sum("spent").cast("decimal(38,2)").alias("revenue"))
+    # Everyone orders in their first month; one row per later month in each window.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort"))
+    return per_month.select("cohort", "months_later", "n_customers", size.alias("cohort_size"), "revenue")
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH o AS (
+  SELECT lower(customer_email) AS customer, CAST(date_trunc('month', timestamp) AS DATE) AS month, price FROM store_orders
+), f AS (SELECT customer, min(month) AS cohort FROM o GROUP BY customer)
+SELECT cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS months_later, count(DISTINCT customer) AS n_customers,
+       (SELECT count(*) FROM f g WHERE g.cohort = f.cohort) AS cohort_size, CAST(sum(price) AS DECIMAL(38,2)) AS revenue
+FROM o JOIN f USING (customer) GROUP BY ALL
+"""
+
+
 def category_statistics(store: Store) -> DataFrame:
     """Every category name ranked by units delivered in completed orders.
 

@@ -3,18 +3,17 @@
 Emails compare ignoring case everywhere.  Within a batch the lowest
 ``request_id`` wins.  "Taken" is decided by aggregations per folded email
 (the lowest passing request), not by ordering whole groups in one task;
-deletions pair the k-th request for an email with the k-th user holding it,
-numbered by a distributed sort.
+deletions pair the k-th request for an email with the k-th user holding it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_analytics.functions.identity import EMAIL_PATTERN, is_email
 from retail_analytics.functions.text import fold
-from retail_analytics.operators.ids import max_id, rank_within, with_new_ids
+from retail_analytics.operators.ids import max_id, with_new_ids
 
 FIELDS = ("forename", "surname", "email", "password")
 INVALID_EMAIL = "Invalid email."
@@ -93,13 +92,15 @@ def deletion_verdicts(deletions: DataFrame, users: DataFrame) -> DataFrame:
     holders = users.select(F.col("id").alias("user_id"), fold(F.col("email")).alias("folded"))
     held = holders.groupBy("folded").agg(F.min("user_id").alias("first_user"), F.count(F.lit(1)).alias("n_users"))
     emails = asked.join(held, "folded", "left")
-    several = emails.filter((F.col("n_requests") > 1) & (F.col("n_users") > 1)).select("folded")
-    # Requests (side 0) and users (side 1) are numbered in one distributed sort; k is the
-    # rank within (email, side).
+    several = emails.filter((F.col("n_requests") > 1) & (F.col("n_users") > 1)).select("folded", "n_users")
+    # Requests (side 0) and users (side 1); k is the rank within (email, side).  Of the
+    # requests only as many as there are users matter, so those of an email that is named
+    # very often are first cut down in 64 parts.
     both = requests.select("folded", F.lit(0).alias("side"), F.col("request_id").alias("key")).unionByName(
         holders.select("folded", F.lit(1).alias("side"), F.col("user_id").alias("key"))
-    ).join(several, "folded", "left_semi")
-    ranked = rank_within(both, ["folded", "side"], ["key"], "k")
+    ).join(several, "folded").withColumn("part", F.pmod(F.xxhash64("key"), F.lit(64)))
+    place = lambda *group: F.row_number().over(Window.partitionBy("folded", "side", *group).orderBy("key"))
+    ranked = both.withColumn("k", place("part")).filter(F.col("k") <= F.col("n_users")).withColumn("k", place())
     side = lambda number, name: ranked.filter(F.col("side") == number).select("folded", "k", F.col("key").alias(name))
     later = side(0, "request_id").join(side(1, "later_user"), ["folded", "k"]).select("request_id", "later_user")
     first = F.when(F.col("request_id") == F.col("first_request"), F.col("first_user"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_analytics.operators.ids import running_sum
 from retail_analytics.operators.lifecycle import Replay, replay_cte_sql, stored_as_utc
 from retail_analytics.sources.snapshots import materialize
 from retail_analytics.store import Store
@@ -79,22 +80,6 @@ FROM times WHERE t IS NOT NULL GROUP BY ALL
 """
 
 
-def running_sum(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``value`` up to and including each row in ``order``.
-
-    ``order`` must be unique.  Rows are dealt out by range; each task sums up its own,
-    and one total per task carries the sums on.
-    """
-    parts = materialize(df.repartitionByRange(order).withColumn("_part", F.spark_partition_id()))
-    totals = parts.groupBy("_part").agg(F.sum(value).alias("_total"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per task.
-    carried = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_carried"))
-    within = F.sum(value).over(Window.partitionBy("_part").orderBy(order))
-    return parts.withColumn("_within", within).join(F.broadcast(carried), "_part").select(
-        *df.columns, (F.col("_within") + F.col("_carried")).alias(name))
-
-
 def waiting_changes(store: Store, replay: Replay) -> DataFrame:
     """``at, placed, picked_up, waiting``: the number of orders waiting for a courier after
     every moment at which it may have changed.
@@ -110,7 +95,7 @@ def waiting_changes(store: Store, replay: Replay) -> DataFrame:
         F.struct(F.col("end").alias("micros"), F.lit(0).alias("placed"), F.lit(1).alias("picked_up")),
     ))).filter(F.col("micros").isNotNull())
     changes = moments.groupBy("micros").agg(F.sum("placed").alias("placed"), F.sum("picked_up").alias("picked_up"))
-    counted = running_sum(changes.withColumn("change", F.col("placed") - F.col("picked_up")), "micros", "change", "waiting")
+    counted = running_sum(changes.withColumn("change", F.col("placed") - F.col("picked_up")), [], ["micros"], "change", "waiting")
     return counted.select(F.timestamp_micros("micros").alias("at"), "placed", "picked_up", "waiting")
 
 

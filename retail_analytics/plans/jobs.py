@@ -7,11 +7,13 @@ over a path it reads, and returns a DataFrame over what it wrote.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_analytics import load_store
-from retail_analytics.operators import baskets, catalog, history, lifecycle, merging, reports, search
+from retail_analytics.operators import baskets, catalog, erasure, history, ledger, lifecycle, merging, reports, search
 from retail_analytics.operators import users as user_ops
 from retail_analytics.operators.intake import Intake
 from retail_analytics.schemas import ORDER_STATUSES
@@ -125,6 +127,43 @@ def recommendation_job(spark: SparkSession, source: str) -> DataFrame:
     return write_snapshot(baskets.recommendations(store, together), f"{out}/recommendations")
 
 
+def payment_ledger_job(spark: SparkSession, source: str) -> DataFrame:
+    """Book every payment and payout of the event log; write the ledger and last balances.
+
+    Raises an error if money was lost or made, that is if the balances do not add up to 0.
+    """
+    out = new_run_dir(spark, "payment_ledger_job")
+    store = load_store(spark, source)
+    replay = lifecycle.replay_order_events(read_table(spark, source, "order_events"), store)
+    booked = write_snapshot(ledger.payment_ledger(store, replay), f"{out}/ledger")
+    balances = write_snapshot(ledger.last_balances(booked), f"{out}/balances")
+    left = balances.agg(F.sum("balance")).first()[0]
+    if left:
+        raise ValueError(f"the balances of all accounts add up to {left}, not 0")
+    return booked
+
+
+def customer_erasure_job(spark: SparkSession, source: str) -> DataFrame:
+    """Delete users as asked and remove their emails from orders, requests and events.
+
+    Writes the four tables anew.  The secret behind the stand-ins is kept nowhere.
+    """
+    out = new_run_dir(spark, "customer_erasure_job")
+    users = read_table(spark, source, "users")
+    verdicts = materialize(user_ops.deletion_verdicts(read_table(spark, source, "deletions"), users))
+    remaining = user_ops.remaining_users(users, verdicts)
+    write_store_table(remaining, out, "users")
+    erased = materialize(erasure.erased_emails(users, verdicts, remaining))
+    secret = secrets.token_hex(32)
+    counted = {}
+    for name, table, column in (("n_orders", "store_orders", "customer_email"), ("n_requests", "order_requests", "customer_email"),
+                                ("n_events", "order_events", "actor_email")):
+        rows = read_table(spark, source, table)
+        write_store_table(erasure.without_emails(rows, column, erased, secret), out, table)
+        counted[name] = (rows, column)
+    return write_snapshot(erasure.erasure_report(erased, counted), f"{out}/report")
+
+
 def replay_outputs(events: DataFrame, store: Store, out: str) -> tuple[DataFrame, Store]:
     """Replay ``events`` on ``store``; write outcomes, both new snapshots and payouts."""
     replay = lifecycle.replay_order_events(events, store)

@@ -134,3 +134,8 @@ def order_backlog(spark: SparkSession, source: str) -> DataFrame:
     out = new_run_dir(spark, "order_backlog")
     changes = write_snapshot(waiting.waiting_changes(*_replay(spark, source)), f"{out}/changes")
     return waiting.order_backlog(changes)
+
+
+def late_event_corrections(spark: SparkSession, source: str) -> DataFrame:
+    """Orders that a live stream left in a wrong state because events came late."""
+    return lifecycle.late_event_corrections(read_table(spark, source, "order_events"), load_store(spark, source))

@@ -3,6 +3,7 @@
 import datetime
 import glob
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from retail_analytics.sources.tables import read_table
 
 
 def latest_run(spark, job):
-    runs = sorted(glob.glob(output_root(spark).replace("file:", "") + f"/{job}/run-*"))
+    runs = sorted(glob.glob(output_root(spark).replace("file:", "") + f"/{job}/run-*"), key=os.path.getctime)
     return "file://" + runs[-1] if not runs[-1].startswith("file:") else runs[-1]
 
 

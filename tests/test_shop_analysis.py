@@ -8,13 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_analytics import load_store
-from retail_analytics.operators import accounts, baskets, merging, waiting
+from retail_analytics.operators import accounts, baskets, erasure, ledger, merging, waiting
+from retail_analytics.operators import reports as report_ops
 from retail_analytics.operators.graphs import components
+from retail_analytics.operators.ids import running_sum
+from retail_analytics.operators.lifecycle import replay_order_events
 from retail_analytics.plans import jobs, lifecycle, reports, users
 from retail_analytics.schemas import STORE_TABLES
+from retail_analytics.sources.tables import read_table
 from retail_analytics.store import Store
 from tests.conftest import duck
 from tests.helpers import assert_same
+from tests.lifecycle_reference import replay
 from tests.test_jobs import latest_run
 
 CASES = [
@@ -22,6 +27,9 @@ CASES = [
     (jobs.recommendation_job, baskets.RECOMMENDATIONS_SQL),
     (users.linked_accounts, accounts.LINKED_ACCOUNTS_SQL),
     (jobs.catalog_merge_job, merging.CATALOG_MERGE_SQL),
+    (reports.customer_retention, report_ops.CUSTOMER_RETENTION_SQL),
+    (jobs.payment_ledger_job, ledger.PAYMENT_LEDGER_SQL),
+    (jobs.customer_erasure_job, erasure.CUSTOMER_ERASURE_SQL),
     (lifecycle.fulfilment_times, waiting.FULFILMENT_TIMES_SQL),
     (lifecycle.order_backlog, waiting.ORDER_BACKLOG_SQL),
 ]
@@ -51,6 +59,30 @@ def test_merged_tables_keep_lines_and_totals(spark, odd):
     assert links.count() == links.distinct().count()
 
 
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_corrections_equal_two_plain_replays(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    store = load_store(spark, source)
+    tables = read_table(spark, source, "order_events").toPandas(), store.store_orders.toPandas(), store.escrows.toPandas()
+    live, right = (replay(*tables, order=(clock, "event_id"))[1] for clock in ("received_at", "ts"))
+    values = lambda order: (order["status"], order["state"], order["courier"])
+    want = {(i, *values(live[i]), *values(right[i])) for i in right if values(live[i]) != values(right[i])}
+    assert {tuple(r) for r in lifecycle.late_event_corrections(spark, source).collect()} == want
+    assert folder == "small" or want
+
+
+def test_replay_is_the_same_without_erased_emails(spark, odd):
+    jobs.customer_erasure_job(spark, odd)
+    out = latest_run(spark, "customer_erasure_job")
+    before, after = load_store(spark, odd), load_store(spark, out).with_tables(escrows=read_table(spark, odd, "escrows"))
+    outcomes = lambda store, folder: {tuple(r) for r in replay_order_events(
+        read_table(spark, folder, "order_events"), store).outcomes.collect()}
+    assert outcomes(before, odd) == outcomes(after, out)
+    emails = lambda store: {r[0].lower() for r in store.store_orders.select("customer_email").collect()}
+    gone = {r[0].lower() for r in before.users.select("email").collect()} - {r[0].lower() for r in after.users.select("email").collect()}
+    assert gone & emails(before) and not gone & emails(after)
+
+
 def test_nobody_is_recommended_what_they_bought(spark, odd):
     store = load_store(spark, odd)
     found = jobs.recommendation_job(spark, odd)
@@ -86,7 +118,7 @@ def test_running_sum_over_many_tasks(spark):
         total += value
         want[at] = total
     rng.shuffle(rows)
-    got = waiting.running_sum(spark.createDataFrame(rows, "at long, v long"), "at", "v", "total")
+    got = running_sum(spark.createDataFrame(rows, "at long, v long"), [], ["at"], "v", "total")
     assert {r["at"]: r.total for r in got.collect()} == want
 
 

@@ -61,3 +61,11 @@ def test_deletion_pairs_requests_with_users(spark):
     assert got == {10: (1, None), 11: (2, None), 12: (None, "Unknown user."), 13: (None, "Unknown user.")}
     left = {r.id for r in users.remaining_users(stored, users.deletion_verdicts(dels, stored)).collect()}
     assert left == {3}
+
+
+def test_many_requests_for_an_email_with_several_users(spark):
+    held = spark.createDataFrame([(i, "a", "b", e, "customer") for i, e in enumerate(["x@y.zz", "X@y.zz", "x@Y.zz", "o@y.zz"])],
+                                 "id long, forename string, surname string, email string, role string")
+    asked = spark.createDataFrame([(i, "x@y.zz" if i % 2 else "o@Y.zz") for i in range(1000)], "request_id long, email string")
+    removed = {r.request_id: r.user_id for r in users.deletion_verdicts(asked, held).collect() if r.error is None}
+    assert removed == {1: 0, 3: 1, 5: 2, 0: 3}
