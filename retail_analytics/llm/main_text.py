@@ -28,10 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-#: Elements whose content is never text of the page.
-_HIDDEN = "script|style|noscript|template|svg|head|iframe|object|select|textarea|button|canvas|audio|video|math"
+#: Elements whose content is never text of the page.  Of the first kind all is content up
+#: to the end tag or the end of the page; the second kind may lack its end tag, and then
+#: only its start tag is ignored.  It ends before another of its kind or an article.
+_RAW, _SOFT = "script|style|title|iframe|textarea", "noscript|template|svg|object|select|button|canvas|audio|video|annotation"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})\b[^>]*+>.*?(?:</(?P=hidden)\s*>|(?P<open>\Z))"
+    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{_RAW})\b[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"|<(?P<soft>{_SOFT})\b[^>]*+>(?:[^<]++|<(?!/?(?P=soft)\b|/?(?:article|main|body)\b))*+</(?P=soft)\s*>"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[/!?a-z][^>]*+(?:>|\Z)|(?P<text>[^<]++|<)",
     re.I | re.S,
@@ -42,8 +45,13 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that are part of the line they stand in, and those without content.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike"
-    " strong sub sup time tt u var wbr br img input link meta source track area base col embed param".split()
+    " strong sub sup time tt u var wbr br img input link meta source track area base col embed param"
+    # formulas
+    " math semantics mrow mi mn mo ms mtext mspace mstyle mfrac msqrt mroot msub msup msubsup munder mover munderover"
+    " mmultiscripts mpadded menclose mtable mtr mtd".split()
 )
+#: Tags that make no element: the head has no text but its title.
+_IGNORED = frozenset(["head", *_SOFT.split("|")])
 _VOID = frozenset("br img input link meta source track area base col embed param wbr hr".split())
 #: Start tags that end an open element of these kinds.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -67,17 +75,24 @@ class Node:
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The block elements of a page, and its runs of text with their elements."""
     nodes, stack, runs, line, links = [Node("root", -1, ["tag root"])], [0], [], [], 0
+    still_open = Counter()
 
     def end_line() -> None:
         if text := " ".join("".join(line).split()):
             runs.append((stack[-1], text))
         line.clear()
 
+    def leave(depth: int) -> None:
+        still_open.subtract(nodes[i].tag for i in stack[depth:])
+        del stack[depth:]
+
     def close(tags) -> None:
+        if not any(still_open[tag] for tag in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             tag = nodes[stack[depth]].tag
             if tag in tags:
-                del stack[depth:]
+                leave(depth)
                 return
             if tag in _LISTS:
                 return
@@ -93,10 +108,12 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             node.marks += text.count(". ") + text.count(", ") + text.endswith((".", "!", "?"))
             continue
         if token["tag"] is None:
-            if token["hidden"]:
+            if token["hidden"] or token["soft"]:
                 line.append(" ")
             continue
         tag, ends = token["tag"].lower(), bool(token["end"])
+        if tag in _IGNORED:
+            continue
         if tag in _INLINE:
             if tag == "a":
                 links = max(0, links - 1) if ends else 1
@@ -106,12 +123,14 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         end_line()
         links = 0
         if ends:
-            if any(nodes[i].tag == tag for i in stack[1:]):
-                while nodes[stack.pop()].tag != tag:
-                    pass
+            if still_open[tag] > 0:
+                depth = len(stack) - 1
+                while nodes[stack[depth]].tag != tag:
+                    depth -= 1
+                leave(depth)
             continue
         if nodes[stack[-1]].tag == "p":
-            stack.pop()
+            leave(len(stack) - 1)
         if tag in _CLOSES:
             close(_CLOSES[tag])
         if tag in _VOID:
@@ -126,6 +145,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         nodes[stack[-1]].children.append(len(nodes))
         nodes.append(Node(tag, stack[-1], looks, main))
         stack.append(len(nodes) - 1)
+        still_open[tag] += 1
     end_line()
     return nodes, runs
 

@@ -10,6 +10,7 @@ import pytest
 from retail_analytics.llm import archives, decontamination, fingerprints, main_text, packing, ppm, repeats, token_totals, toxicity
 
 ROWS = "doc_id long, text string, score string"
+LONG = "A sentence of the main text, which is long enough to tell. Another one follows it, and it ends here."
 ODD = [(1, None, "a"), (2, "", None), (3, " \n", "b"), (3, " \n", "b"), (None, "Some words here.", None)]
 
 
@@ -138,6 +139,12 @@ def test_fingerprints_of_equal_texts_are_equal(spark):
     ("", ""),
     ("No markup here, just a line of text.", "No markup here, just a line of text."),
     ("<nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>One,  two.<p>Three<script>x='</p>'</script></article><footer>&copy; me</footer>", "A & B\n\nOne, two.\n\nThree"),
+    # Made-up pages with end tags left out, formulas and needless end tags.
+    ("<html><head><title>T</title><meta charset=utf-8><style>a{}</style><body><article><p>" + LONG + "</article>", LONG),
+    ("<button>Menu<article><p>" + LONG + "</p></article><footer><button>Up</button></footer>", LONG),
+    ("<noscript><img src=x><article><p>" + LONG + "</p></article>", LONG),
+    ("<article><p>" + LONG + " Here <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</article>", LONG + " Here x=2 holds."),
+    ("<article>" + "</b></x></section>" * 20_000 + "<p>" + LONG + "</article>", LONG),
 ])
 def test_main_text(page, text):
     assert main_text.main_text(page, main_text.train_page_model(main_text.labelled_pages())) == text
