@@ -9,11 +9,13 @@ zero byte, and that byte is the separator.
 
 ``read_archives`` checks every record: the member's checksum, the header, the
 lengths and the payload's digest.  After a failed check it searches for the next
-gzip member or version line that starts a valid record and goes on from there.
-The bytes between are returned as a row of kind ``gap``, never silently lost.
+gzip member or version line that starts a valid record and goes on from there,
+also within a member that holds several records or unpacks only in part.  The bytes
+between are returned as a row of kind ``gap``, never silently lost.
 
 A null payload counts as empty.  Records with a null id are written without one.
-Repeated rows are written each.  An empty table gives an empty archive.
+Repeated rows are written each.  An empty table gives an empty archive.  Very long
+payloads are written and read whole, one at a time.
 """
 
 from __future__ import annotations
@@ -46,6 +48,8 @@ _DDL = (
 )
 _START = re.compile(rb"\x1f\x8b\x08|WARC/\d")
 _END = b"\r\n\r\n"
+#: Bytes after which a task begins a new archive, as each is later read as one value.
+_FILE_BYTES = 64_000_000
 
 
 def digest(payload: bytes) -> str:
@@ -98,27 +102,38 @@ def write_archives(df: DataFrame, folder: str, least_bytes: int = 0) -> None:
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = lambda value: None if value is None else str(value)
+        text, size = lambda value: None if value is None else str(value), 0
         for batch in batches:
-            out = []
+            out, files = [], []
             for record_id, uri, payload, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
                 out.append(member(record(text(record_id), uri, payload.encode(), text(refers_to), date))[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["member"])
+                files.append(size // _FILE_BYTES)
+                size += len(out[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary()), pa.array(files, pa.int64())], ["member", "part"])
 
-    members = rows.mapInArrow(run, "member binary").select(F.col("member").cast("string").alias("value"))
-    members.write.option("lineSep", "\0").option("maxRecordsPerFile", 20_000).text(folder)
+    members = rows.mapInArrow(run, "member binary, part long").select(F.col("member").cast("string").alias("value"), "part")
+    members.write.partitionBy("part").option("lineSep", "\0").text(folder)
 
 
-def _inflate(data: memoryview, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at``, and where it ends."""
-    unpack, out = zlib.decompressobj(31), []
+def _inflate(data: memoryview, at: int) -> tuple[bytes, int, str | None]:
+    """The content of the gzip member at ``at``, where it ends, and what is wrong with it.
+
+    Of a damaged or cut-off member, all that unpacks before the damage is content.
+    """
+    unpack, out, step = zlib.decompressobj(31), [], 65_536
     while not unpack.eof:
         if at >= len(data):
-            raise ValueError("gzip member is cut off")
-        part = data[at : at + 65_536]
-        out.append(unpack.decompress(part))
+            return b"".join(out), at, "gzip member is cut off"
+        part, before = data[at : at + step], unpack.copy()
+        try:
+            out.append(unpack.decompress(part))
+        except zlib.error:
+            if step == 1:
+                return b"".join(out), at, "gzip member is damaged"
+            unpack, step = before, max(1, step // 16)
+            continue
         at += len(part) - len(unpack.unused_data)
-    return b"".join(out), at
+    return b"".join(out), at, None
 
 
 def _parse(data: bytes | memoryview, at: int) -> tuple[dict, int]:
@@ -152,39 +167,64 @@ def _parse(data: bytes | memoryview, at: int) -> tuple[dict, int]:
     }, stop + 4
 
 
-def _records_at(data: memoryview, at: int) -> tuple[list[dict], int]:
-    """The records that start at ``at``: one, or all those of a gzip member."""
+def _unpacked(content: bytes) -> Iterator[dict]:
+    """The valid records of a member's content, and the gaps between them."""
+    at, gap, reason = 0, None, None
+    while at < len(content) or gap is not None:
+        one = None
+        if at < len(content):
+            try:
+                one, end = _parse(content, at)
+            except ValueError as error:
+                if gap is None:
+                    gap, reason = at, str(error)
+                following = content.find(b"WARC/", at + 1)
+                at = following if following >= 0 else len(content)
+                continue
+        if gap is not None:
+            yield {"kind": "gap", "reason": f"{reason} (unpacked bytes {gap} to {at})"}
+            gap = None
+        if one:
+            yield one | {"kind": "record"}
+            at = end
+
+
+def _rows_at(data: memoryview, at: int) -> tuple[list[dict], int, str | None]:
+    """The rows of what starts at ``at``, where it ends, and what is wrong with it if the
+    search for the next record must go on from here."""
     if data[at : at + 3] != b"\x1f\x8b\x08":
-        found, end = _parse(data, at)
-        return [found], end
-    try:
-        content, end = _inflate(data, at)
-    except zlib.error as error:
-        raise ValueError("gzip member is damaged") from error
-    found, inside = [], 0
-    while inside < len(content):
-        one, inside = _parse(content, inside)
-        found.append(one)
-    return found, end
+        try:
+            found, end = _parse(data, at)
+        except ValueError as error:
+            return [], at, str(error)
+        return [found | {"kind": "record"}], end, None
+    content, end, wrong = _inflate(data, at)
+    rows = list(_unpacked(content))
+    if not any(row["kind"] == "record" for row in rows) and (rows or wrong):
+        return [], at, wrong or rows[0]["reason"]
+    return rows if not wrong else [row for row in rows if row["kind"] == "record"], end, wrong
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """All valid records of an archive, and the gaps between them."""
+    """All valid records of an archive, and the gaps between them.
+
+    Records of a gzip member have the place of the member, and so has the gap that follows
+    those saved from a damaged one.  A gap inside a member that unpacks says which bytes of
+    its content are lost.
+    """
     view, at, gap, reason = memoryview(data), 0, None, None
     while at < len(data):
-        try:
-            found, end = _records_at(view, at)
-        except ValueError as error:
-            if gap is None:
-                gap, reason = at, str(error)
-            following = _START.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if gap is not None:
+        rows, end, wrong = _rows_at(view, at)
+        if gap is not None and (rows or not wrong):
             yield {"kind": "gap", "offset": gap, "length": at - gap, "reason": reason}
             gap = None
-        for one in found:
-            yield one | {"kind": "record", "offset": at, "length": end - at}
+        for row in rows:
+            yield row | {"offset": at, "length": end - at}
+        if wrong:
+            if gap is None:
+                gap, reason = at, wrong
+            following = _START.search(data, max(at + 1, end))
+            end = following.start() if following else len(data)
         at = end
     if gap is not None:
         yield {"kind": "gap", "offset": gap, "length": len(data) - gap, "reason": reason}

@@ -23,6 +23,41 @@ def test_salvage_recovers_records_around_damage():
     assert (found[1]["kind"], found[1]["offset"], found[1]["length"]) == ("gap", len(members[0]), len(members[1]))
 
 
+def test_salvage_recovers_the_other_records_of_a_member():
+    records = [archives.record(str(i), "http://a.example/", b"page %d " % i * 4000, None, "2026-01-01T00:00:00Z") for i in range(4)]
+    ids = lambda data: [r.get("record_id") for r in archives.salvage(data)]
+    spoilt = records[1].replace(b"page 1 page 1", b"page 1 page 9", 1)  # deliberately corrupted
+    whole = archives.member(b"".join(records))
+    assert ids(archives.member(records[0] + spoilt + records[2] + records[3])) == ["0", None, "2", "3"]
+    # Deliberately cut off, and with a wrong checksum; another member follows the second.
+    rng = np.random.default_rng(1)
+    mixed = [archives.record(str(i), None, rng.bytes(9000), None, "2026-01-01T00:00:00Z") for i in range(4)]
+    packed = archives.member(b"".join(mixed))
+    assert ids(packed[: len(packed) * 5 // 8]) == ["0", "1", None]
+    import gzip
+    plain = bytearray(gzip.compress(b"".join(records)))
+    plain[-6] ^= 255
+    assert [i for i in ids(bytes(plain) + whole) if i] == ["0", "1", "2", "3"] * 2
+
+
+def test_archives_return_what_was_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "_FILE_BYTES", 3000)
+    rows = [(i, f"http://a.example/{i} x", ["same text", None, f"text {i} é"][i % 3] , "x") for i in range(60)] + [(None, None, "no id", "y"), (60, "u", "z" * 500_000, "part")]
+    df = spark.createDataFrame(rows, "record_id long, uri string, payload string, part string")
+    archives.write_archives(df.coalesce(2), f"{tmp_path}/a")
+    found = archives.read_archives(spark, f"{tmp_path}/a").collect()
+    last = {payload or "": max(r[0] for r in rows if r[2] == payload and r[0] is not None) for payload in {r[2] for r in rows[:60]}}
+    want = []
+    for record_id, _, payload, _ in rows:
+        payload = payload or ""
+        refers_to = last.get(payload, record_id) if last.get(payload, record_id) != record_id else None
+        want.append((str(record_id), "revisit" if refers_to is not None else "response", str(refers_to), archives.digest(payload.encode()), len(payload.encode())))
+    assert sorted((str(r.record_id), r.record_type, str(r.refers_to), r.payload_digest, r.payload_bytes) for r in found) == sorted(want)
+    assert len({r.path for r in found}) > 2
+    archives.write_archives(df.limit(0), f"{tmp_path}/b")
+    assert archives.read_archives(spark, f"{tmp_path}/b").collect() == []
+
+
 def test_packing_keeps_every_id_once_within_all_limits():
     rng = np.random.default_rng(3)
     tokens = rng.integers(1, 300, 200)
