@@ -107,3 +107,36 @@ def test_snapshots_differ_by_type_and_place_of_nulls(spark, small):
     assert not jobs.same_rows(a, rows([(1, 2, None)], "a int, b int, c int"))
     assert not jobs.same_rows(a, rows([(1, None, 2)], "a int, b int, c long"))
     assert not jobs.same_rows(a, a.union(a))
+
+
+def written_lines(folder):
+    paths = glob.glob(f"{folder.replace('file://', '').replace('file:', '')}/part-*")
+    lines = []
+    for path in paths:
+        with open(path, encoding="utf-8") as f:
+            lines += [json.loads(line) for line in f]
+    return lines
+
+
+def test_catalog_export_publishes_every_product_and_category(spark, small):
+    rows = {r.id: (r.name, sorted(r.categories)) for r in jobs.catalog_export(spark, small).collect()}
+    out = latest_run(spark, "catalog_export")
+    products = {p["id"]: (p["name"], sorted(p["categories"])) for p in written_lines(f"{out}/products")}
+    assert products == rows and len(rows) == read_table(spark, small, "products").count()
+    names = sorted(r.name for r in read_table(spark, small, "categories").collect())
+    assert sorted(written_json(f"{out}/categories")["categories"]) == names
+
+
+def test_order_history_export_holds_every_order_once(spark, small):
+    jobs.order_history_export(spark, small)
+    documents = written_lines(latest_run(spark, "order_history_export") + "/documents")
+    found = {(d["customer_email"], o["order_id"]) for d in documents for o in d["orders"]}
+    stored = {(r.customer_email, r.id) for r in read_table(spark, small, "store_orders").collect()}
+    assert found == stored and sum(d["n_orders"] for d in documents) == len(stored)
+
+
+def test_stored_rows_that_do_not_fit_are_flagged(spark, small):
+    assert {r.valid for r in jobs.store_table_read(spark, small).collect()} == {True}
+    orders = read_table(spark, small, "store_orders").limit(3)
+    odd = orders.withColumn("status", F.lit("LOST")).union(orders.withColumn("price", F.lit(None).cast("decimal(18,2)")))
+    assert {r.valid for r in jobs.store_table_check(odd).collect()} == {False}
