@@ -8,11 +8,11 @@ three parts are equal: the hash of each pair of parts is a signature, and
 similar sets share one.
 
 A large group of copies is never paired up.  Equal sets are one node.  Under
-each signature one node is the hub, and the others are compared with it alone.
-What remains are pairs that differ from their common hub in different ways, at
-least one of them not linked with it.  Such a pair must share a good part of
-its differences from the hub, so it is found by the rarest of them.  No link
-between two components is lost.
+each signature a few nodes are hubs, and the others are compared with these
+alone.  What remains are pairs under crowded signatures, none of them a hub.  If
+such sets are similar, they share one of their rarest elements, so crowded sets
+meet again under these: first with hubs, then all that are still apart and share
+an element early enough.  No link between two components is lost.
 
 A null or empty text, or one without words, has an empty set, is linked with
 nothing and is its own component; so is a row with a null id, whose component is
@@ -29,7 +29,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_analytics.llm.tables import sized
@@ -44,6 +45,10 @@ _SUBSETS = {1: ((0, 0),), 3: ((0, 1), (0, 2), (1, 2))}
 #: Cells of the histograms by which unlike sets are told apart cheaply, and the
 #: size from which a set has the larger one.
 _CELLS, _LARGE = (256, 4096), 1500
+#: Nodes under a signature with which all others are compared.
+_HUBS = 4
+#: Size of the table that orders elements by how often they occur.
+_ORDER = 1 << 20
 
 
 def _sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -203,23 +208,16 @@ def similar_components(df: DataFrame, size: int = 5, percent: int = 80, parts: i
     known = df.where(F.col("doc_id").isNotNull())
     documents = materialize(_read(df, size, "doc_id long, n_shingles long, node long, cells binary", count))
     signatures = _read(known, size, "signature long, node long", sign)
-    hubs = (
-        signatures.groupBy("signature")
-        .agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-        .where("hub != last")
-        .select("signature", "hub")
-    )
-    stars = (
-        signatures.join(hubs, "signature")
-        .where(F.col("node") != F.col("hub"))
-        .groupBy("hub", "node")
-        .agg(F.count("*").alias("times"))
+    shared = signatures.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("last"))
+    entries = materialize(
+        signatures.join(shared.where("least != last"), "signature").select("signature", "node").distinct()
     )
+    stars, crowded = _hubs(entries)
     allowed = (100 - percent) / (100 + percent) + 1e-9
-    stars = materialize(_least_difference(stars, documents))
-    near = stars.where(F.col("apart") <= allowed)
-    wanted = stars.select("node").union(stars.select("hub")).distinct()
-    wanted = materialize(documents.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    near = materialize(_least_difference(stars, documents).where(F.col("apart") <= allowed))
+    crowded = materialize(crowded)
+    wanted = near.select(F.explode(F.array("node", "hub")).alias("node")).union(crowded)
+    wanted = materialize(documents.join(wanted.distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     sets = materialize(
         _read(known.join(sized(wanted.select("doc_id")), "doc_id", "left_semi"), size, "node long, shingles array<long>", spell)
         .dropDuplicates(["node"])
@@ -227,12 +225,14 @@ def similar_components(df: DataFrame, size: int = 5, percent: int = 80, parts: i
 
     # First each node with the hub it meets most, then what is still apart.
     main = near.groupBy(F.col("node").alias("b")).agg(F.max_by("hub", F.struct("times", "hub")).alias("a"))
-    links = materialize(_linked(main, sets, percent))
-    rest = _apart(near.select(F.col("hub").alias("a"), F.col("node").alias("b")), components(links))
-    links = materialize(links.union(_linked(rest, sets, percent)))
-    roots = components(links)
-    links = materialize(links.union(_linked(_around_hubs(stars, sets, roots, percent), sets, percent)))
-    roots = components(links)
+    roots = components(_linked(main, sets, percent))
+    roots = _joined(roots, _linked(_apart(near, roots), sets, percent))
+    if not crowded.isEmpty():
+        rarest = materialize(_rarest(sets.join(crowded, "node"), percent))
+        stars, _ = _hubs(rarest.select(F.col("element").alias("signature"), "node"))
+        near = _least_difference(stars, documents).where(F.col("apart") <= allowed)
+        roots = _joined(roots, _linked(_apart(near, roots), sets, percent))
+        roots = _joined(roots, _linked(_sharing(rarest, roots, percent), sets, percent))
 
     documents = documents.drop("cells")
     classes = documents.where(F.col("n_shingles") > 0).join(roots, "node", "left")
@@ -249,79 +249,98 @@ def similar_components(df: DataFrame, size: int = 5, percent: int = 80, parts: i
     return filled.union(alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
-def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs whose nodes have different roots so far."""
+def _hubs(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (``hub``, ``node``) to compare, with the number of signatures they
+    share; and every ``node`` that is not a hub under one of its signatures.
+
+    The hubs of a signature are its smallest nodes.  Nodes are numbered at random,
+    so the signatures of one group of similar sets mostly have the same hubs.
+    """
+    place = F.row_number().over(Window.partitionBy("signature").orderBy("node"))
+    firsts = entries.withColumn("place", place).where(F.col("place") <= _HUBS)
+    hubs = firsts.groupBy("signature").agg(F.array_sort(F.collect_list("node")).alias("hubs"))
+    met = entries.join(hubs, "signature")
+    stars = met.select("node", F.explode("hubs").alias("hub")).where("hub < node").groupBy("hub", "node").agg(F.count("*").alias("times"))
+    crowded = (F.size("hubs") == _HUBS) & (F.col("node") > F.element_at("hubs", -1))
+    return stars, met.where(crowded).select("node").distinct()
+
+
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after ``links`` have joined some of their components.
+
+    Many links join the same two components, so these are compared, not nodes.
+    """
+    a = roots.select(F.col("node").alias("a"), F.col("root").alias("a_root"))
+    b = roots.select(F.col("node").alias("b"), F.col("root").alias("b_root"))
+    between = links.join(a, "a", "left").join(b, "b", "left").select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b"))
+    joined = components(between.distinct())
+    moved = roots.join(joined.select(F.col("node").alias("root"), F.col("root").alias("to")), "root", "left")
+    return materialize(moved.select("node", F.coalesce("to", "root").alias("root")).union(joined.join(roots, "node", "left_anti")))
+
+
+def _apart(stars: DataFrame, roots: DataFrame) -> DataFrame:
+    """``stars`` as pairs (``a``, ``b``), where the nodes have different roots so far."""
+    pairs = stars.select(F.col("hub").alias("a"), F.col("node").alias("b"))
     a = roots.select(F.col("node").alias("a"), F.col("root").alias("a_root"))
     b = roots.select(F.col("node").alias("b"), F.col("root").alias("b_root"))
     found = pairs.join(a, "a", "left").join(b, "b", "left")
-    return found.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select(pairs.columns)
+    return found.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
 
 
-def _around_hubs(stars: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes that may be linked and share a hub which one is apart from.
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """``element``, ``node``, ``size`` and ``place`` of the rarest elements of each set.
 
-    With D(x) the elements in which x differs from the hub, sets x and y differ
-    in |D(x)| + |D(y)| - 2 |D(x) & D(y)| elements.  That this is at most the
-    allowed number gives the least overlap of D(x) and D(y), hence how many of
-    the rarest elements of each must be looked at to find a common one.
+    With the elements of all sets in one order, the first common element of two
+    similar sets comes early in both.  The order is by how often any element with
+    the same low bits occurs, so that a table of fixed size tells it.
     """
-    share = (100 - percent) / (100 + percent)
-    split = _apart(stars.select(F.col("hub").alias("a"), F.col("node").alias("b")), roots).select(F.col("a").alias("hub"), F.col("b").alias("node"), F.lit(True).alias("apart"))
-    busy = stars.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub")
-    busy = busy.join(split.select("hub").distinct(), "hub")
-    a = sets.select("node", F.col("shingles").alias("a_set"))
-    b = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("b_set"))
-    differences = materialize(
-        stars.select("hub", "node")
-        .join(busy, "hub")
-        .join(split, ["hub", "node"], "left")
-        .join(roots, "node", "left")
-        .join(a, "node")
-        .join(b, "hub")
-        .select(
-            "hub", "node", F.coalesce("root", "node").alias("root"), F.coalesce("apart", F.lit(False)).alias("apart"), F.size("a_set").alias("size"),
-            F.concat(F.array_except("a_set", "b_set"), F.array_except("b_set", "a_set")).alias("differs"),
-        )
-    )
-    each = differences.select("hub", "node", F.explode("differs").alias("element"))
-    common = each.groupBy("hub", "element").agg(F.count("*").alias("times")).where("times > 1")
-    shared = (
-        each.join(common, ["hub", "element"])
-        .groupBy("hub", "node")
-        .agg(F.array_sort(F.collect_list(F.struct("times", "element"))).alias("shared"))
-    )
-    n, most = F.size("differs"), F.floor((100 - percent) * F.col("size") / percent)
-    near = n - F.ceil(n * (1 - share) / 2) + 1
-    places = (
-        differences.join(shared, ["hub", "node"])
-        .select(
-            "hub", "node", "root", "apart", "size", n.alias("n"),
-            F.when(F.col("apart"), F.floor(most / 2) + 1).otherwise(near).alias("short"),
-            (most + 1).alias("long"),
-            (n - F.size("shared")).alias("before"),
-            F.posexplode("shared").alias("at", "entry"),
-        )
-        .withColumn("at", F.col("before") + F.col("at") + 1)
-        .where(F.col("at") <= F.greatest("short", "long"))
-        .select("hub", "node", "root", "apart", "size", "n", "short", "long", "at", F.col("entry.element").alias("element"))
-    )
-    x = places.where(F.col("at") <= F.col("short")).select(
-        "hub", "element", F.col("node").alias("a"), F.col("n").alias("a_n"), (F.col("n") - F.col("at")).alias("a_rest"), F.col("size").alias("a_size"), F.col("apart").alias("a_apart"), F.col("root").alias("a_root")
-    )
-    y = places.where(F.col("at") <= F.col("long")).select(
-        "hub", "element", F.col("node").alias("b"), F.col("n").alias("b_n"), (F.col("n") - F.col("at")).alias("b_rest"), F.col("size").alias("b_size"), F.col("apart").alias("b_apart"), F.col("root").alias("b_root")
-    )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(_ORDER, np.int64)
+        for batch in batches:
+            times += np.bincount(batch.column("shingles").flatten().to_numpy() % _ORDER, minlength=_ORDER)
+        cell = np.flatnonzero(times)
+        yield pa.RecordBatch.from_pydict({"cell": cell, "times": times[cell]})
+
+    counted = sets.select("shingles").mapInArrow(count, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toPandas()
+    times = np.zeros(_ORDER, np.int64)
+    times[counted["cell"].to_numpy(np.int64)] = counted["times"]
+    shared = sets.sparkSession.sparkContext.broadcast(times)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            picked = []
+            for elements in batch.column("shingles"):
+                values = elements.values.to_numpy()
+                order = np.lexsort((values, shared.value[values % _ORDER]))
+                picked.append(values[order[: len(values) * (100 - percent) // 100 + 1]])
+            found = np.array([len(x) for x in picked], np.int64)
+            size = pc.list_value_length(batch.column("shingles")).to_numpy().astype(np.int64)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "element": np.concatenate([np.zeros(0, np.int64), *picked]),
+                    "node": np.repeat(batch.column("node").to_numpy(), found),
+                    "size": np.repeat(size, found),
+                    "place": np.concatenate([np.zeros(0, np.int64), *(np.arange(1, n + 1) for n in found)]),
+                }
+            )
+
+    return sets.select("node", "shingles").mapInArrow(pick, "element long, node long, size long, place long")
+
+
+def _sharing(rarest: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes with different roots that share one of their rarest elements
+    early enough for a link."""
+    named = rarest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    a, b = (named.select("element", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "root", "size", "place"))) for side in "ab")
+    both = F.col("a_size") + F.col("b_size")
+    # What comes after the first common element bounds how many there can be.
+    most = 1 + F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
     return (
-        x.join(y, ["hub", "element"])
-        .where((F.col("a_root") != F.col("b_root")) & (F.col("a_apart") | F.col("b_apart")))
-        .where((F.col("a_n") < F.col("b_n")) | ((F.col("a_n") == F.col("b_n")) & (F.col("a") != F.col("b"))))
-        .where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
-        # What comes after the first common element bounds how many there can be.
-        .where(
-            (100 + percent) * (F.col("a_n") + F.col("b_n") - 2 - 2 * F.least("a_rest", "b_rest"))
-            <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
-        )
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        a.join(b, "element")
+        .where((F.col("a_node") < F.col("b_node")) & (F.col("a_root") != F.col("b_root")))
+        .where((100 + percent) * most >= percent * both)
+        .select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
         .distinct()
     )
 
