@@ -48,7 +48,7 @@ _CELLS, _LARGE = (256, 4096), 1500
 #: Nodes under a signature with which all others are compared.
 _HUBS = 4
 #: Size of the table that orders elements by how often they occur.
-_ORDER = 1 << 20
+_ORDER = 1 << 17
 
 
 def _sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -302,9 +302,9 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
         cell = np.flatnonzero(times)
         yield pa.RecordBatch.from_pydict({"cell": cell, "times": times[cell]})
 
-    counted = sets.select("shingles").mapInArrow(count, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toPandas()
+    counted = sets.select("shingles").mapInArrow(count, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
     times = np.zeros(_ORDER, np.int64)
-    times[counted["cell"].to_numpy(np.int64)] = counted["times"]
+    times[counted["cell"].to_numpy()] = counted["times"].to_numpy()
     shared = sets.sparkSession.sparkContext.broadcast(times)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
