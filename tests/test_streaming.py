@@ -203,3 +203,16 @@ def test_live_orders_take_events_only_after_they_arrive(spark, n_files):
     errors = [(r.event_id, r.error) for r in outcomes.filter("action != 'order'").orderBy("event_id").collect()]
     assert errors == [(1, "Invalid order id."), (2, None), (3, None), (4, None), (5, "Invalid order id."),
                       (6, "Invalid order id."), (7, "Invalid order id."), (8, "Invalid order id.")]
+
+
+def states_kept(spark, out):
+    """How many states the Python step of the stream that wrote ``out`` keeps."""
+    checkpoint = out.removesuffix("/out") + "/checkpoint"
+    steps = {r.operatorName: r.operatorId for r in spark.read.format("state-metadata").load(checkpoint).collect()}
+    return spark.read.format("statestore").option("operatorId", steps["applyInPandasWithState"]).load(checkpoint).count()
+
+
+def test_neighbouring_orders_share_a_state(spark, odd):
+    store = load_store(spark, odd)
+    out = _two_phase(odd, "order_events", lambda s, o, c: order_events.run_order_event_stream(spark, s, store, o, c, 1), 2)
+    assert states_kept(spark, out) <= store.store_orders.select(F.expr("id div 256")).distinct().count()
