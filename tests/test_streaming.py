@@ -216,3 +216,13 @@ def test_neighbouring_orders_share_a_state(spark, odd):
     store = load_store(spark, odd)
     out = _two_phase(odd, "order_events", lambda s, o, c: order_events.run_order_event_stream(spark, s, store, o, c, 1), 2)
     assert states_kept(spark, out) <= store.store_orders.select(F.expr("id div 256")).distinct().count()
+
+
+def test_emails_share_states(spark, odd, monkeypatch):
+    monkeypatch.setattr(registrations, "LEAST_GROUPS", 4)
+    stored = read_table(spark, odd, "users")
+    out = _two_phase(odd, "registrations", lambda s, o, c: registrations.run_registration_stream(spark, s, stored, o, c, 1), 2)
+    assert states_kept(spark, out) <= max(4, stored.count() // 256)
+    verdicts = users.registration_verdicts(read_table(spark, odd, "registrations"), stored)
+    rows = lambda df: {tuple(r) for r in df.select("request_id", "email", "error").collect()}
+    assert rows(registrations.stream_results(spark, out)) == rows(verdicts)
