@@ -203,6 +203,8 @@ def test_live_orders_take_events_only_after_they_arrive(spark, n_files):
     errors = [(r.event_id, r.error) for r in outcomes.filter("action != 'order'").orderBy("event_id").collect()]
     assert errors == [(1, "Invalid order id."), (2, None), (3, None), (4, None), (5, "Invalid order id."),
                       (6, "Invalid order id."), (7, "Invalid order id."), (8, "Invalid order id.")]
+    # Orders 1 to 3 are neighbours, and events without an order leave nothing behind.
+    assert states_kept(spark, out) == 1
 
 
 def states_kept(spark, out):
