@@ -164,6 +164,32 @@ def test_log_probabilities_of_odd_rows_and_unseen_words(spark):
     assert rows[40, 3]["score"] < rows[10, 5]["score"]
 
 
+def test_log_probabilities_do_not_depend_on_how_many_words_tasks_hold(spark):
+    from pyspark.sql import functions as F
+
+    random.seed(3)
+    made_up = ["".join(random.choices("abcde", k=random.randint(1, 9))) for _ in range(300)]
+    long = "x" * 2000  # so unlikely that its probability is no float
+    rows = [(i, " ".join(random.choices(made_up, k=20) + [made_up[i], made_up[i]]), None) for i in range(60)] + [(60, f"{long} a {long}", None)]
+    df = spark.createDataFrame(rows + ODD, ROWS)
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    all_held, none_held = (
+        sorted([r["doc_id"] or 0, *(r[c] for c in columns)] for r in ppm.score_texts(df, F.col("doc_id") % 5 != 0, most_words=most).collect())
+        for most in (100_000, 0)
+    )
+    assert np.isfinite(all_held).all() and np.allclose(all_held, none_held)
+
+
+def test_chances_of_the_next_byte_add_up_to_one(spark):
+    words = spark.createDataFrame([(i, w.encode()) for i, w in enumerate(["station", "stations", "nation", "a", "tin"])], "key long, word binary")
+    contexts = ppm._contexts(words)
+    for start in (b"", b"s", b"nati", b"stations", b"unseen"):
+        # The word that ends here, and all that go on with one more byte.
+        tries = spark.createDataFrame([(b, start + bytes([b])) for b in range(256)] + [(256, start)], "key long, word binary")
+        steps = tries.select("key", "word").mapInArrow(ppm._spell_out, ppm.STEPS).where(f"place = {len(start)}")
+        assert np.isclose(sum(r["chance"] for r in ppm._chances(steps, contexts).collect()), 1)
+
+
 def test_fingerprints_of_equal_texts_are_equal(spark):
     df = spark.createDataFrame([(i, f"alpha beta w{i % 5} w{i % 7} w{i % 3}", None) for i in range(50)] + ODD, ROWS)
     prints = fingerprints.fingerprints(df, fingerprints.lexicon(df, most=0.9)).collect()
