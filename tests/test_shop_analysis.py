@@ -136,3 +136,11 @@ def test_nothing_stored(spark):
     assert together.isEmpty() and baskets.recommendations(store, together).isEmpty()
     changes = spark.createDataFrame([], "at timestamp, placed long, picked_up long, waiting long")
     assert waiting.order_backlog(changes).isEmpty()
+
+
+def test_products_and_customers_in_very_many_orders_are_cut_into_parts(spark, small):
+    store = load_store(spark, small)
+    together = baskets.products_bought_together(store)
+    same = lambda a, b: sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+    assert same(baskets.products_bought_together(store, part_size=3), together)
+    assert same(baskets.recommendations(store, together, part_size=3), baskets.recommendations(store, together))
