@@ -220,6 +220,17 @@ def test_neighbouring_orders_share_a_state(spark, odd):
     assert states_kept(spark, out) <= store.store_orders.select(F.expr("id div 256")).distinct().count()
 
 
+def test_uploads_share_states(spark, monkeypatch):
+    monkeypatch.setattr(catalog_uploads, "GROUPS", 2)
+    # Made-up uploads of one line; the last one never ends.
+    data = pa.table({"seq": range(9), "upload_id": [f"u{i}" for i in range(9)], "line_no": [0] * 9,
+                     "n_lines": [1] * 8 + [2], "line": [f"x,Name {i},1" for i in range(9)]})
+    empty = {t: spark.createDataFrame([], STORE_TABLES[t]) for t in STORE_TABLES}
+    out = _in_two(data, lambda s, o, c: catalog_uploads.run_catalog_upload_stream(spark, s, Store(**empty), o, c, 1), 3)
+    assert {tuple(r) for r in catalog_uploads.stream_results(spark, out).collect()} == {(f"u{i}", True, None, 1) for i in range(8)}
+    assert states_kept(spark, out) <= 2
+
+
 def test_emails_share_states(spark, odd, monkeypatch):
     monkeypatch.setattr(registrations, "LEAST_GROUPS", 4)
     stored = read_table(spark, odd, "users")
