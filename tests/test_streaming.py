@@ -220,6 +220,19 @@ def test_neighbouring_orders_share_a_state(spark, odd):
     assert states_kept(spark, out) <= store.store_orders.select(F.expr("id div 256")).distinct().count()
 
 
+def test_distant_orders_share_a_state_and_records_are_kept_once(spark):
+    # Made-up orders.
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    order = {"status0": "CREATED", "customer_email": "a@b.cd", "state0": "CREATED", "courier0": None, "cost": 5, "buyer": "0x" + "aa" * 20}
+    schema = to_arrow_schema(order_events.LIVE_RECORDS)
+    data = pa.Table.from_pylist([{"arrived_at": at, "order": {"oid": oid} | order, "event": None} for oid in (1, 4000, 1)], schema)
+    out = _in_two(data, lambda s, o, c: order_events.run_live_order_stream(spark, s, o, c, 1), 3)
+    assert order_events.stream_outcomes(spark, out).count() == 2
+    assert states_kept(spark, out) == 1
+    steps = spark.read.format("state-metadata").load(out.removesuffix("/out") + "/checkpoint")
+    assert steps.select("operatorId", "operatorName").distinct().filter("operatorName = 'dedupe'").count() == 1
+
+
 def test_uploads_share_states(spark, monkeypatch):
     monkeypatch.setattr(catalog_uploads, "GROUPS", 2)
     # Made-up uploads of one line; the last one never ends.
