@@ -233,6 +233,14 @@ def test_distant_orders_share_a_state_and_records_are_kept_once(spark):
     assert steps.select("operatorId", "operatorName").distinct().filter("operatorName = 'dedupe'").count() == 1
 
 
+def test_the_order_book_reaches_the_report_stream_in_groups(spark, odd):
+    store = load_store(spark, odd)
+    out = _two_phase(odd, "order_events", lambda s, o, c: order_events.run_order_event_stream(
+        spark, s, store, o, c, 1, publish_report=True), 2)
+    groups = store.store_orders.select(F.expr("id div 4096")).distinct().count()
+    assert spark.read.parquet(f"{out}/book").count() == groups
+
+
 def test_uploads_share_states(spark, monkeypatch):
     monkeypatch.setattr(catalog_uploads, "GROUPS", 2)
     # Made-up uploads of one line; the last one never ends.
