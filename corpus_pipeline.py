@@ -38,8 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages of 400 bytes or more that occur again."""
-    cut = repeats.without_repeats(docs).withColumn("text", F.when(F.col("text").isNotNull(), repeats.remaining_text()))
+    """All documents, without passages of over 50 words, or of 400 bytes, that occur again."""
+    cut = repeats.without_repeats(docs, words=50).withColumn("text", F.when(F.col("text").isNotNull(), repeats.remaining_text()))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

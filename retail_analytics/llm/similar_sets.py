@@ -142,13 +142,18 @@ def _shared(a: str = "a_set", b: str = "b_set"):
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of nodes whose sets are similar."""
+    """The pairs (``a``, ``b``) of nodes whose sets are similar.
+
+    Most sets are in no pair, so only those that are get shuffled.
+    """
+    pairs = materialize(pairs.select("a", "b"))
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = sets.join(sized(paired), "node", "left_semi")
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
     b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set"))
     both = F.size("a_set") + F.size("b_set")
     return (
-        pairs.select("a", "b")
-        .join(a, "a")
+        pairs.join(a, "a")
         .join(b, "b")
         .where((100 + percent) * _shared() >= percent * both)
         .select("a", "b")
@@ -207,7 +212,8 @@ def similar_components(df: DataFrame, size: int = 5, percent: int = 80, parts: i
 
     known = df.where(F.col("doc_id").isNotNull())
     documents = materialize(_read(df, size, "doc_id long, n_shingles long, node long, cells binary", count))
-    signatures = _read(known, size, "signature long, node long", sign)
+    # Both uses of the signatures read the same shuffle.
+    signatures = _read(known, size, "signature long, node long", sign).repartition("signature")
     shared = signatures.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("last"))
     entries = materialize(
         signatures.join(shared.where("least != last"), "signature").select("signature", "node").distinct()
@@ -228,7 +234,7 @@ def similar_components(df: DataFrame, size: int = 5, percent: int = 80, parts: i
     roots = components(_linked(main, sets, percent))
     roots = _joined(roots, _linked(_apart(near, roots), sets, percent))
     if not crowded.isEmpty():
-        rarest = materialize(_rarest(sets.join(crowded, "node"), percent))
+        rarest = materialize(_rarest(sets.join(sized(crowded), "node", "left_semi"), percent))
         stars, _ = _hubs(rarest.select(F.col("element").alias("signature"), "node"))
         near = _least_difference(stars, documents).where(F.col("apart") <= allowed)
         roots = _joined(roots, _linked(_apart(near, roots), sets, percent))

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import cut_repeats
 from retail_analytics.llm import archives, decontamination, fingerprints, main_text, packing, ppm, repeats, token_totals, toxicity
 
 ROWS = "doc_id long, text string, score string"
@@ -139,6 +140,17 @@ def test_a_common_passage_is_compared_in_bounded_groups(spark, monkeypatch):
     assert dealt and max(dealt) <= 512
 
 
+def test_passages_of_over_fifty_words_are_cut(spark):
+    # Made-up texts: two passages of 300 bytes that repeat, one of many words and one of few.
+    rng = random.Random(6)
+    words = lambda n, size: " ".join("".join(rng.choices("abcdefgh", k=size)) for _ in range(n))
+    many, few = words(60, 4), words(30, 9)
+    own = [f"{i}{words(40, 6)}{i}" for i in range(8)]
+    rows = [(1, f"{own[0]}\n{many}\n{own[1]}"), (2, f"{own[2]}\n{many}\n{own[3]}"), (3, f"{own[4]}\n{few}\n{own[5]}"), (4, f"{own[6]}\n{few}\n{own[7]}"), (5, None)]
+    kept = cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "length(text) n_chars"), "").collect()
+    assert {r["doc_id"]: r["text"] for r in kept} == {1: own[0] + own[1], 2: own[2] + own[3], **dict(rows[2:])}
+
+
 def test_leaks_are_found_exact_and_edited(spark):
     rng = random.Random(4)
     words = lambda n: ["".join(rng.choices("klmnop", k=6)) for _ in range(n)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from corpus_pipeline import drop_near_duplicates
-from retail_analytics.llm.similar_sets import similar_components
+from retail_analytics.llm.similar_sets import _linked, similar_components
 
 
 def _components(rows, size, percent):
@@ -84,3 +84,10 @@ def test_empty_table_repeated_rows_and_null_ids(spark):
     rows = [(7, "a b c d e f", "x", 1), (7, "a b c d e f", "x", 1), (9, "A b c d e f", None, None), (None, "a b c d e f", "y", 2)]
     found = similar_components(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found) == [(0, 0), (7, 7), (7, 7), (9, 7)]
+
+
+def test_only_sets_in_pairs_are_compared(spark):
+    sets = spark.createDataFrame([(i, list(range(i % 2, 20))) for i in range(50)], "node long, shingles array<long>")
+    linked = _linked(spark.createDataFrame([(1, 2), (3, 5)], "a long, b long"), sets, 80)
+    assert sorted(map(tuple, linked.collect())) == [(1, 2), (3, 5)]
+    assert "LeftSemi" in linked._jdf.queryExecution().optimizedPlan().toString()
