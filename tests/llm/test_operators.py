@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from corpus_pipeline import cut_repeats
 from retail_analytics.llm import archives, decontamination, fingerprints, main_text, packing, ppm, repeats, token_totals, toxicity
+from retail_analytics.llm.texts import Texts
 
 ROWS = "doc_id long, text string, score string"
 LONG = "A sentence of the main text, which is long enough to tell. Another one follows it, and it ends here."
@@ -192,6 +194,17 @@ def test_log_probabilities_do_not_depend_on_how_many_words_tasks_hold(spark):
     assert np.isfinite(all_held).all() and np.allclose(all_held, none_held)
 
 
+def test_hashing_a_text_takes_little_more_memory_than_its_result():
+    data = np.random.default_rng(1).integers(97, 123, 1_000_000).astype(np.uint8)
+    words = Texts(data, np.array([0, len(data)]))
+    words.prefix_hash()
+    tracemalloc.start()
+    size = words.prefix_hash().nbytes
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2.2 * size
+
+
 def test_chances_of_the_next_byte_add_up_to_one(spark):
     words = spark.createDataFrame([(i, w.encode()) for i, w in enumerate(["station", "stations", "nation", "a", "tin"])], "key long, word binary")
     contexts = ppm._contexts(words)
